@@ -283,7 +283,7 @@ def suite_sql(checks, relations: dict[str, str], ctes: str = "") -> str:
     return f"WITH {ctes}\n{body}" if ctes else body
 
 
-_LANDED_RELATIONS = {
+LANDED_RELATIONS = {
     "orders": "land_orders",
     "order_items": "land_order_items",
     "customers": "land_customers",
@@ -291,10 +291,10 @@ _LANDED_RELATIONS = {
 }
 
 SUITE_SOURCES_SQL = suite_sql(suites.SOURCES, {})
-SUITE_STAGING_SQL = suite_sql(suites.STAGING, _LANDED_RELATIONS, LANDED_SQL)
-SUITE_MODELS_SQL = suite_sql(suites.MODELS, _LANDED_RELATIONS, MARTS_SQL)
+SUITE_STAGING_SQL = suite_sql(suites.STAGING, LANDED_RELATIONS, LANDED_SQL)
+SUITE_MODELS_SQL = suite_sql(suites.MODELS, LANDED_RELATIONS, MARTS_SQL)
 SUITE_ANALYTICS_SQL = suite_sql(suites.ANALYTICS, {}, MARTS_SQL)
-SUITE_POST_LOAD_SQL = suite_sql(suites.POST_LOAD, _LANDED_RELATIONS, LANDED_SQL)
+SUITE_POST_LOAD_SQL = suite_sql(suites.POST_LOAD, LANDED_RELATIONS, LANDED_SQL)
 SUITE_RAW_SQL = suite_sql(suites.RAW, {})
 
 
