@@ -1,0 +1,110 @@
+"""The earliest landing of every distinct order line, kept as a stream.
+
+A stateful operator keyed by the line's data values (item, order, product, quantity,
+price; NULLs equal) remembers the earliest landing time seen for it. The first time a
+line is seen it emits a contribution (+1) at that time. If a copy that landed earlier
+shows up later (files processed out of landing order), it emits a retraction (-1) of
+the old contribution and a new one (+1) at the earlier time. Summing contributions
+therefore always gives each distinct line once, at its earliest landing, whatever the
+order in which files are read. The state is one timestamp per distinct line, kept in
+the checkpoint with the stream's progress; contributions go to a Parquet file sink,
+committed once per micro-batch.
+
+Daily totals are a grouping of the contributions by landing day.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from shopmart.operators.landing import LINE_COLUMNS, typed_lines_export
+from shopmart.streaming.exports import export_stream
+
+CONTRIBUTION_SCHEMA = (
+    "item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
+    "unit_price decimal(10,2), first_landed timestamp_ntz, sign int"
+)
+STATE_SCHEMA = "first_landed_us long"
+
+
+def _contribution(key: tuple, landed: pd.Timestamp, sign: int) -> dict:
+    row = dict(zip(LINE_COLUMNS, key))
+    row.update(first_landed=landed, sign=sign)
+    return row
+
+
+def _us(ts: pd.Timestamp) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
+
+
+def _earliest_landing(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    earliest = None
+    for pdf in batches:
+        low = pdf["landed_at"].min()
+        if earliest is None or low < earliest:
+            earliest = low
+    if earliest is None:
+        return
+    rows = []
+    if state.exists:
+        (old_us,) = state.get
+        if _us(earliest) >= old_us:
+            return
+        rows.append(_contribution(key, pd.Timestamp(old_us * 1000), -1))
+    rows.append(_contribution(key, pd.Timestamp(earliest), 1))
+    state.update((_us(earliest),))
+    yield pd.DataFrame(rows, columns=[*LINE_COLUMNS, "first_landed", "sign"])
+
+
+def first_landings(lines_stream: DataFrame) -> DataFrame:
+    """Contributions (+1 / -1) placing every distinct line at its earliest landing."""
+    typed = typed_lines_export(lines_stream).select(*LINE_COLUMNS, "landed_at")
+    return typed.groupBy(*LINE_COLUMNS).applyInPandasWithState(
+        _earliest_landing,
+        CONTRIBUTION_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def start_first_landings(
+    spark: SparkSession,
+    export_folder: str,
+    log_path: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start writing line contributions from the order-line export folder to ``log_path``."""
+    lines = export_stream(spark, export_folder, "order_items", fmt, max_files_per_trigger)
+    writer = (
+        first_landings(lines)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", log_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds"
+    )
+    return writer.start()
+
+
+def revenue_by_landing_day(contributions: DataFrame) -> DataFrame:
+    """``(landing_day, n_lines, units, value)``: distinct lines per day of first landing."""
+    sign = F.col("sign")
+    value = F.col("quantity") * F.col("unit_price")
+    totals = contributions.groupBy(F.to_date("first_landed").alias("landing_day")).agg(
+        F.sum(sign).cast("bigint").alias("n_lines"),
+        F.coalesce(F.sum(sign * F.col("quantity")), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(sign * value), F.lit(0)).cast("decimal(38,2)").alias("value"),
+    )
+    return totals.where(F.col("n_lines") > 0)
