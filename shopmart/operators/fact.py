@@ -6,8 +6,15 @@ in two versions pairs each of its lines with both. Quantity and price come from
 line, never the product's list price.
 
 Join order follows size: lines (largest) to orders (second largest) on ``order_id``,
-then to customers and to products, each through :func:`join_keyed`, which broadcasts
-a side only after counting it and salts hot keys otherwise.
+then to customers and to products.
+
+- Lines to orders is a plain equi-join. Orders grow with lines (about one header per
+  three lines), so proving them small would cost a full extra pass; Spark broadcasts
+  them only when its own size estimate allows, and otherwise sort-merges, with adaptive
+  execution splitting any skewed partition.
+- Customers and products go through :func:`join_keyed`, which counts the keyed side
+  and broadcasts it only under a row bound, and above it salts the hot keys (the
+  reseller account, the best-selling product) on the line side.
 """
 
 from __future__ import annotations
@@ -52,7 +59,7 @@ def orders_enriched(
     )
     goods = products.select("product_id", "product_name", "category")
 
-    fact = join_keyed(lines, heads, "order_id", **join_options)
+    fact = lines.join(heads, "order_id")
     fact = join_keyed(fact, buyers, "customer_id", **join_options)
     fact = join_keyed(fact, goods, "product_id", **join_options)
     return fact.select(*FACT_COLUMNS)
