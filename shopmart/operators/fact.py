@@ -60,8 +60,9 @@ def orders_enriched(
     goods = products.select("product_id", "product_name", "category")
 
     fact = lines.join(heads, "order_id")
-    fact = join_keyed(fact, buyers, "customer_id", **join_options)
-    fact = join_keyed(fact, goods, "product_id", **join_options)
+    # Hot keys are counted on the narrow source tables, not on the joined rows.
+    fact = join_keyed(fact, buyers, "customer_id", hot_source=heads, **join_options)
+    fact = join_keyed(fact, goods, "product_id", hot_source=lines, **join_options)
     return fact.select(*FACT_COLUMNS)
 
 

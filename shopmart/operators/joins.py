@@ -83,13 +83,19 @@ def join_keyed(
     hot_key_rows: int = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     salt_buckets: int = SALT_BUCKETS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``big`` to ``keyed`` on ``key``; broadcast when proven small, else salt hot keys."""
+    """Join ``big`` to ``keyed`` on ``key``; broadcast when proven small, else salt hot keys.
+
+    ``hot_source`` is a cheaper table carrying the same key in proportion to ``big`` (for
+    example the source table ``big`` was joined from); hot keys are counted there instead
+    of recomputing ``big``.
+    """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a keyed join: {how}")
     if keyed.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return big.join(F.broadcast(keyed), key, how)
-    hot = hot_keys(big, key, hot_key_rows, max_hot_keys)
+    hot = hot_keys(hot_source if hot_source is not None else big, key, hot_key_rows, max_hot_keys)
     if not hot or how in ("left_semi", "left_anti"):
         # Semi and anti joins emit big-side rows only; salting the keyed side would not
         # change their result, and adaptive skew splitting applies to them directly.
