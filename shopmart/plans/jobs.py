@@ -67,6 +67,18 @@ Preview = Callable[[str, list], None]
 # Sources ---------------------------------------------------------------------------
 
 
+def read_exports(spark: SparkSession, orders_path: str, items_path: str) -> dict[str, DataFrame]:
+    """The two headed CSV exports, every column as text, names normalised.
+
+    Landing parses the money columns by name afterwards, so the column order in the
+    files does not matter.
+    """
+    return {
+        "shop_orders": landing.normalise_headers(read_csv_text(spark, orders_path)),
+        "order_items": landing.normalise_headers(read_csv_text(spark, items_path)),
+    }
+
+
 def read_exports_and_database(
     spark: SparkSession,
     orders_path: str,
@@ -78,8 +90,7 @@ def read_exports_and_database(
     """The four raw sources: headed CSV exports read by column name, and the customers
     and products tables read over JDBC in parallel key ranges."""
     return {
-        "shop_orders": landing.normalise_headers(read_csv_text(spark, orders_path)),
-        "order_items": landing.normalise_headers(read_csv_text(spark, items_path)),
+        **read_exports(spark, orders_path, items_path),
         "customers": read_table(
             spark, jdbc_url, "customers", "customer_id", partitions, jdbc_properties
         ),

@@ -159,10 +159,18 @@ def stored_marts(spark: SparkSession, source_dir: str, names=MARTS) -> dict[str,
 # Figures and panels read from the stored marts -------------------------------------
 
 
+def headline_from_warehouse(warehouse: Warehouse) -> DataFrame:
+    """The headline figures from the stored marts; stops with a message if they are missing."""
+    warehouse.require(ANALYTICS, (MART_CUSTOMER, MART_STATUS))
+    return marts.headline_kpis(
+        warehouse.table(ANALYTICS, MART_CUSTOMER), warehouse.table(ANALYTICS, MART_STATUS)
+    )
+
+
 def kpi_headline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sold revenue, orders of every status and customers with sales, from the marts."""
-    m = stored_marts(spark, source_dir, (MART_CUSTOMER, MART_STATUS))
-    return marts.headline_kpis(m[MART_CUSTOMER], m[MART_STATUS])
+    stored_marts(spark, source_dir, (MART_CUSTOMER, MART_STATUS))
+    return headline_from_warehouse(Warehouse(spark))
 
 
 def mart_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
