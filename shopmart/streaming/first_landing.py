@@ -10,11 +10,16 @@ order in which files are read. The state is one timestamp per distinct line, kep
 the checkpoint with the stream's progress; contributions go to a Parquet file sink,
 committed once per micro-batch.
 
-Daily totals are a grouping of the contributions by landing day.
+Daily totals are a grouping of the contributions by landing day. A second streaming
+query keeps them up to date as contributions arrive: it aggregates the contribution
+log per landing day and writes the complete day table after every micro-batch as a
+new snapshot folder (bounded by the number of landing days), so readers always see the
+totals of the last completed batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -100,11 +105,59 @@ def start_first_landings(
 
 def revenue_by_landing_day(contributions: DataFrame) -> DataFrame:
     """``(landing_day, n_lines, units, value)``: distinct lines per day of first landing."""
+    return _day_totals(contributions).where(F.col("n_lines") > 0)
+
+
+def _day_totals(contributions: DataFrame) -> DataFrame:
     sign = F.col("sign")
     value = F.col("quantity") * F.col("unit_price")
-    totals = contributions.groupBy(F.to_date("first_landed").alias("landing_day")).agg(
+    return contributions.groupBy(F.to_date("first_landed").alias("landing_day")).agg(
         F.sum(sign).cast("bigint").alias("n_lines"),
         F.coalesce(F.sum(sign * F.col("quantity")), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum(sign * value), F.lit(0)).cast("decimal(38,2)").alias("value"),
     )
-    return totals.where(F.col("n_lines") > 0)
+
+
+def start_day_totals(
+    spark: SparkSession,
+    log_path: str,
+    totals_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep per-day totals of the contribution log at ``log_path`` up to date.
+
+    After each micro-batch the complete day table is written to
+    ``<totals_path>/batch=<id>/attempt=<uuid>``; a retried batch writes a new attempt
+    folder next to the first, never over it.
+    """
+
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(
+            f"{totals_path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+        )
+
+    contributions = spark.readStream.schema(CONTRIBUTION_SCHEMA).parquet(log_path)
+    writer = (
+        _day_totals(contributions)
+        .writeStream.outputMode("complete")
+        .foreachBatch(snapshot)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds"
+    )
+    return writer.start()
+
+
+def read_day_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The day totals of the latest completed batch (one attempt of it)."""
+    snapshots = spark.read.parquet(totals_path)
+    latest = snapshots.agg(F.max("batch")).first()[0]
+    newest = snapshots.where(F.col("batch") == F.lit(latest))
+    attempt = newest.agg(F.min("attempt")).first()[0]
+    return (
+        newest.where(F.col("attempt") == F.lit(attempt))
+        .where(F.col("n_lines") > 0)
+        .select("landing_day", "n_lines", "units", "value")
+    )
