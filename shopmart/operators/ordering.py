@@ -1,10 +1,11 @@
 """Positions and running totals over a total order, computed without one task.
 
-A window with no partition moves every row into a single task. Instead the rows are
-range-sorted once and checkpointed, so partition boundaries stay fixed; each
-partition's row count (and value total) is then aggregated into a table with one row
-per partition, whose prefix sums give each partition its offset. The offsets table is
-bounded by the partition count, so broadcasting it is safe.
+A window with no partition moves every row into a single task, so it is used only when
+a count has shown the input to be small (at most ``single_task_rows`` rows). Otherwise
+the rows are range-sorted once and checkpointed, so partition boundaries stay fixed;
+each partition's row count (and value total) is then aggregated into a table with one
+row per partition, whose prefix sums give each partition its offset. The offsets table
+is bounded by the partition count, so broadcasting it is safe.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shopmart.session import checkpoint_dir
 
+SINGLE_TASK_ROWS = 100_000
+
 _RID = "__rid"
 _PART = "__part"
 _IDX = "__idx"
@@ -29,12 +32,21 @@ def with_position(
     order: list[Column],
     position: str = "position",
     running_sum: tuple[str, str] | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add the 1-based position in ``order`` (which must be a total order).
 
     With ``running_sum=(value_col, out_col)`` also add the sum of ``value_col`` over all
     rows up to and including this one (NULLs skipped).
     """
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        whole = Window.orderBy(*order)
+        out = df.withColumn(position, F.row_number().over(whole).cast("int"))
+        if running_sum:
+            value, name = running_sum
+            upto = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            out = out.withColumn(name, F.sum(value).over(upto))
+        return out
     ordered = _sorted_checkpoint(df, order)
     tagged = (
         ordered.withColumn(_RID, F.monotonically_increasing_id())

@@ -49,7 +49,7 @@ def test_positions_across_many_partitions(spark):
         (F.col("id") * 7919 % 5_000).alias("id"), (F.col("id") % 13).alias("v")
     ).repartition(9)
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = ordering.with_position(df, order, running_sum=("v", "running"))
+    got = ordering.with_position(df, order, running_sum=("v", "running"), single_task_rows=0)
     w = Window.orderBy(*order)
     want = df.select(
         "id",
@@ -75,3 +75,9 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     many = _sorted(models.mart_revenue_by_customer(spark, sf_small).drop("refreshed_at"))
     assert few == many
+
+
+def test_small_inputs_rank_in_one_window(spark):
+    df = spark.createDataFrame([(3, 1), (1, 2), (2, 2)], "id long, v long")
+    got = ordering.with_position(df, [F.col("v").desc(), F.col("id")], running_sum=("v", "s"))
+    assert _sorted(got) == [(1, 2, 1, 2), (2, 2, 2, 4), (3, 1, 3, 5)]
