@@ -7,7 +7,7 @@ Two strategies, chosen by measured size:
 - Otherwise both sides are shuffled on the key. A key may carry a large share of the
   big side (one product or one reseller account can hold a third of all lines), so
   keys with more than ``hot_key_rows`` rows on the big side are found with a map-side
-  combined count. At most ``max_hot_keys`` such keys are taken to the driver (checked
+  combined count. At most ``max_hot_keys`` such keys are taken to the Spark driver (checked
   before collecting); each hot key's rows on the big side are spread over
   ``salt_buckets`` salts chosen by a hash of the row, and the keyed side's rows for
   that key are copied once per salt. Every big-side row still meets each matching

@@ -10,7 +10,7 @@
   before they are tested). The results of every gate that ran are stored in
   ``audit.gate_results`` and carried by the :class:`JobStopped` error.
 
-Only check results and counts reach the driver; every table moves between stages
+Only check results and counts reach the Spark driver; every table moves between stages
 through the warehouse.
 """
 
