@@ -112,12 +112,15 @@ QUARANTINE_REASONS = (
 
 def split_quarantine(landed_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable, quarantined) landed lines; quarantined lines carry the first reason."""
-    holders = (
+    # Only ids held by two or more lines matter; they are normally few, so the counted
+    # broadcast of join_keyed applies and the lines themselves are never shuffled.
+    shared = (
         landed_items.where(F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("__holders"))
+        .where(F.col("__holders") > 1)
     )
-    tagged = join_keyed(landed_items, holders, "item_id", "left")
+    tagged = join_keyed(landed_items, shared, "item_id", "left", hot_source=landed_items)
     reason = (
         F.when(
             F.col("item_id").isNull() | F.col("order_id").isNull() | F.col("product_id").isNull(),

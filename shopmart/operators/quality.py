@@ -26,6 +26,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 ROWS = "row_count"
 NULLS = "missing_count"
@@ -153,23 +154,35 @@ def value_key(columns: tuple[str, ...]) -> Column:
     return F.when(~any_null, F.to_json(F.array(*[p.cast("string") for p in parts])))
 
 
+_INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
+
+
 def value_frequencies(df: DataFrame, column_sets: list[tuple[str, ...]]) -> DataFrame:
-    """``(set_idx, value, n)``: how many rows hold each non-NULL value of each column set."""
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(i).alias("set_idx"), value_key(cols).alias("value"))
-                for i, cols in enumerate(column_sets)
-            ]
-        )
-    )
-    return (
+    """``(set_idx, value, n)``: how many rows hold each non-NULL value of each column set.
+
+    Single integer columns are grouped as 64-bit numbers and everything else by its text
+    key, so the shuffle carries eight bytes rather than a digit string for id columns;
+    ``value`` is the text form either way.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def entry(i: int, cols: tuple[str, ...]) -> Column:
+        integral = len(cols) == 1 and isinstance(types[cols[0]], _INTEGRAL)
+        number = F.col(cols[0]).cast("bigint") if integral else F.lit(None).cast("bigint")
+        text = F.lit(None).cast("string") if integral else value_key(cols)
+        return F.struct(F.lit(i).alias("set_idx"), number.alias("num"), text.alias("txt"))
+
+    pairs = F.explode(F.array(*[entry(i, cols) for i, cols in enumerate(column_sets)]))
+    counted = (
         df.select(pairs.alias("p"))
-        .select("p.set_idx", "p.value")
-        .where(F.col("value").isNotNull())
-        .groupBy("set_idx", "value")
+        .select("p.set_idx", "p.num", "p.txt")
+        .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+        .groupBy("set_idx", "num", "txt")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return counted.select(
+        "set_idx", F.coalesce(F.col("num").cast("string"), F.col("txt")).alias("value"), "n"
+    )
 
 
 def value_statistics(df: DataFrame, column_sets: list[tuple[str, ...]]) -> DataFrame:
