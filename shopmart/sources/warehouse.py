@@ -35,47 +35,52 @@ class MartsNotBuilt(RuntimeError):
 class Warehouse:
     """Tables stored under one root folder and registered in the session catalog."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str = ""):
+        """``namespace`` prefixes every schema name (``<namespace>_analytics``), so that
+        several warehouses, such as a test and a production one, share a session."""
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self.namespace = namespace
+
+    def _schema(self, schema: str) -> str:
+        return f"{self.namespace}_{schema}" if self.namespace else schema
 
     def _qualified(self, schema: str, name: str) -> str:
-        return f"`{schema}`.`{name}`"
+        return f"`{self._schema(schema)}`.`{name}`"
 
     def _ensure_schema(self, schema: str) -> None:
-        if not self.spark.catalog.databaseExists(schema):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{self.root}/{schema}.db'"
-            )
+        db = self._schema(schema)
+        if not self.spark.catalog.databaseExists(db):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
 
     def save(self, df: DataFrame, schema: str, name: str) -> DataFrame:
         """Store ``df`` as ``schema.name``, replacing any earlier version; return the stored table."""
         self._ensure_schema(schema)
+        db = self._schema(schema)
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{schema}.db/{name}/{version}"
+        path = f"{self.root}/{db}.db/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        qualified = self._qualified(schema, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(schema, name)}")
+        self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
         return self.table(schema, name)
 
     def exists(self, schema: str, name: str) -> bool:
-        return self.spark.catalog.databaseExists(schema) and self.spark.catalog.tableExists(
-            f"{schema}.{name}"
+        db = self._schema(schema)
+        return self.spark.catalog.databaseExists(db) and self.spark.catalog.tableExists(
+            f"{db}.{name}"
         )
 
     def table(self, schema: str, name: str) -> DataFrame:
-        return self.spark.table(f"{schema}.{name}")
+        return self.spark.table(f"{self._schema(schema)}.{name}")
 
     def require(self, schema: str, names) -> None:
         """Stop with a message unless every named table of ``schema`` exists."""
-        if not self.spark.catalog.databaseExists(schema):
-            raise MartsNotBuilt(f"schema '{schema}' does not exist: build the marts first")
-        missing = [n for n in names if not self.spark.catalog.tableExists(f"{schema}.{n}")]
+        db = self._schema(schema)
+        if not self.spark.catalog.databaseExists(db):
+            raise MartsNotBuilt(f"schema '{db}' does not exist: build the marts first")
+        missing = [n for n in names if not self.spark.catalog.tableExists(f"{db}.{n}")]
         if missing:
-            raise MartsNotBuilt(
-                f"missing in '{schema}': {', '.join(missing)}: build the marts first"
-            )
+            raise MartsNotBuilt(f"missing in '{db}': {', '.join(missing)}: build the marts first")
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Expose ``df`` under ``name`` for SQL users of this session."""

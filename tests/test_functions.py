@@ -120,8 +120,14 @@ def test_reconciliation_reports_a_removed_repeat(spark):
 
 
 def test_headline_stops_when_marts_are_missing(spark, scratch_dir):
+    empty = Warehouse(spark, f"{scratch_dir}/empty", namespace="never_built")
     with pytest.raises(MartsNotBuilt):
-        models.headline_from_warehouse(Warehouse(spark, f"{scratch_dir}/empty"))
+        models.headline_from_warehouse(empty)
+    half = Warehouse(spark, f"{scratch_dir}/half", namespace="half_built")
+    half.save(spark.createDataFrame([("x", 1)], "status string, nb_orders long"), "analytics",
+              "mart_orders_summary")
+    with pytest.raises(MartsNotBuilt, match="mart_revenue_by_customer"):
+        models.headline_from_warehouse(half)
 
 
 def test_top_customers_limit(spark, sf_small):
