@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.functions.text import trim_spaces
 from shopmart.operators.fact import sold
 from shopmart.operators.joins import join_keyed
 from shopmart.operators.ordering import with_position
@@ -221,3 +222,49 @@ def approx_line_value_quantiles(fact: DataFrame) -> DataFrame:
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# Figures using attributes the typed models do not carry ----------------------------
+
+
+def margin_by_category(fact: DataFrame, landed_products: DataFrame) -> DataFrame:
+    """Per category, over sold lines: revenue, cost of goods at the product's purchase
+    cost, and the margin between them.
+
+    ``cost_of_goods`` and ``margin`` cover the lines whose quantity, line total and cost
+    are all known; ``lines_without_cost`` counts the others, so a margin is never
+    silently computed over part of the revenue.
+    """
+    costs = landed_products.where(F.col("product_id").isNotNull()).select(
+        F.col("product_id").cast("bigint").alias("product_id"),
+        F.col("cost").cast("decimal(10,2)").alias("cost"),
+    )
+    rows = join_keyed(
+        sold(fact).select("category", "product_id", "quantity", "line_total"), costs, "product_id"
+    )
+    known = F.col("quantity").isNotNull() & F.col("line_total").isNotNull() & F.col("cost").isNotNull()
+    goods = F.col("quantity") * F.col("cost")
+    return rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("line_total").alias("revenue"),
+        F.sum(F.when(known, goods)).alias("cost_of_goods"),
+        F.sum(F.when(known, F.col("line_total") - goods)).alias("margin"),
+        F.count_if(~known).alias("lines_without_cost"),
+    )
+
+
+def revenue_by_segment(fact: DataFrame, landed_customers: DataFrame) -> DataFrame:
+    """Per customer segment (trimmed, as typed; NULL one group), over sold lines: distinct
+    orders, distinct customers and revenue."""
+    segments = landed_customers.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        trim_spaces("segment").alias("segment"),
+    )
+    rows = join_keyed(
+        sold(fact).select("customer_id", "order_id", "line_total"), segments, "customer_id"
+    )
+    return rows.groupBy("segment").agg(
+        F.countDistinct("order_id").alias("total_orders"),
+        F.countDistinct("customer_id").alias("total_customers"),
+        F.sum("line_total").alias("total_revenue"),
+    )

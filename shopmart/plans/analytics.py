@@ -90,6 +90,18 @@ def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.approx_line_value_quantiles(_fact(spark, source_dir))
 
 
+def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, cost of goods and margin per category over sold lines."""
+    landed = landed_frames(spark, source_dir)
+    return analytics.margin_by_category(fact_from_typed(typed_models(landed)), landed["products"])
+
+
+def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and revenue per customer segment over sold lines."""
+    landed = landed_frames(spark, source_dir)
+    return analytics.revenue_by_segment(fact_from_typed(typed_models(landed)), landed["customers"])
+
+
 # Diagnostics ---------------------------------------------------------------------
 
 
@@ -282,3 +294,19 @@ SELECT order_date, COUNT(*) AS n_rows,
        COUNT(*) FILTER (WHERE landing_day >= order_date + 3) AS late_rows,
        CAST(MAX(landing_day - order_date) AS INTEGER) AS max_delay_days
 FROM d GROUP BY order_date"""
+
+MARGIN_BY_CATEGORY_SQL = f"""WITH {FACT_SQL}, r AS (
+  SELECT s.category, s.quantity, s.line_total, p.cost,
+         s.quantity IS NOT NULL AND s.line_total IS NOT NULL AND p.cost IS NOT NULL AS known
+  FROM sold s JOIN land_products p ON p.product_id = s.product_id)
+SELECT category, COUNT(*) AS n_lines, SUM(line_total) AS revenue,
+       SUM(CASE WHEN known THEN quantity * cost END) AS cost_of_goods,
+       SUM(CASE WHEN known THEN line_total - quantity * cost END) AS margin,
+       COUNT(*) FILTER (WHERE NOT known) AS lines_without_cost
+FROM r GROUP BY category"""
+
+REVENUE_BY_SEGMENT_SQL = f"""WITH {FACT_SQL}
+SELECT {TRIM_ZS.format('c.segment')} AS segment, COUNT(DISTINCT s.order_id) AS total_orders,
+       COUNT(DISTINCT s.customer_id) AS total_customers, SUM(s.line_total) AS total_revenue
+FROM sold s JOIN land_customers c ON c.customer_id = s.customer_id
+GROUP BY 1"""

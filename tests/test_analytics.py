@@ -28,6 +28,8 @@ CASES = [
     ("email_case_collisions", analytics.EMAIL_CASE_COLLISIONS_SQL),
     ("quarantine_lines", analytics.QUARANTINE_LINES_SQL),
     ("late_arrivals_by_day", analytics.LATE_ARRIVALS_BY_DAY_SQL),
+    ("margin_by_category", analytics.MARGIN_BY_CATEGORY_SQL),
+    ("revenue_by_segment", analytics.REVENUE_BY_SEGMENT_SQL),
 ]
 
 
