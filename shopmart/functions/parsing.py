@@ -32,7 +32,7 @@ def parse_money(c: Column | str, name: str = "amount") -> Column:
     raw = _col(c)
     text = raw.cast("string")
     parsed = text.try_cast(MONEY_TYPE)
-    plain = text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    plain = text.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     return (
         F.when(raw.isNull(), F.lit(None).cast(MONEY_TYPE))
         .when(plain & parsed.isNotNull(), parsed)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # Leading or trailing run of Unicode space separators (class Zs: U+0020, U+00A0,
 # U+2000-U+200A, U+3000, ...). Tabs are control characters, not Zs, so they stay.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# \A and \z anchor at the very ends: "$" would also match before a final newline.
+_EDGE_SPACES = r"\A\p{Zs}+|\p{Zs}+\z"
 
-# Whole value made only of white space: Zs separators plus tab, CR and LF.
-_ONLY_SPACE = r"^[\p{Zs}\t\r\n]*$"
+# Whole value made only of blank characters: space, tab and no-break space (U+00A0).
+_ONLY_SPACE = "\\A[ \t\u00a0]*\\z"
 
 
 def _col(c: Column | str) -> Column:

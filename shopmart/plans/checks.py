@@ -396,7 +396,7 @@ SELECT table_name, source_count, staging_count, source_count - staging_count AS
 
 def _profile_select(t: str, c: str, text: bool) -> str:
     blank = (
-        f"COUNT(*) FILTER (WHERE regexp_full_match(\"{c}\", '[\\p{{Zs}}\\t\\r\\n]*'))"
+        f"COUNT(*) FILTER (WHERE regexp_full_match(\"{c}\", '[ \\t\u00a0]*'))"
         if text
         else "CAST(NULL AS BIGINT)"
     )

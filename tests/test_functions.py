@@ -25,7 +25,7 @@ def test_money_text_parses_exactly(spark):
     assert _one(spark, parse_money, None) is None
 
 
-@pytest.mark.parametrize("bad", ["abc", "1e3", "12,50", ""])
+@pytest.mark.parametrize("bad", ["abc", "1e3", "12,50", "", "12\n", " 12"])
 def test_money_text_that_is_not_a_number_stops_the_job(spark, bad):
     with pytest.raises(PySparkException):
         _one(spark, parse_money, bad)
@@ -51,6 +51,7 @@ def test_trim_removes_unicode_spaces_but_not_tabs(spark):
     assert _one(spark, trim_spaces, "  Paris　 ") == "Paris"
     assert _one(spark, trim_spaces, "\tParis\t") == "\tParis\t"
     assert _one(spark, trim_spaces, "  ") == ""
+    assert _one(spark, trim_spaces, "x \n") == "x \n"
     assert _one(spark, trim_spaces, None) is None
 
 

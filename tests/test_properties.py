@@ -11,7 +11,7 @@ from shopmart.operators import quality
 from shopmart.operators.profiling import profile
 
 keys = st.one_of(st.none(), st.integers(min_value=-3, max_value=3))
-texts = st.one_of(st.none(), st.sampled_from(["", " ", "a", "A", "a ", "\t", "é"]))
+texts = st.one_of(st.none(), st.sampled_from(["", " ", "a", "A", "a ", "\t", "é", "\u00a0", "\u3000", "\n"]))
 rows = st.lists(st.tuples(keys, texts), max_size=25)
 
 
@@ -51,5 +51,5 @@ def test_metrics_match_brute_force(spark, data):
     assert res["invalid_count(s) = 0"] == sum(1 for s in ss if s is not None and s not in ("a", ""))
     prof = {r.column_name: r for r in profile(df, "t").collect()}
     assert prof["s"].distinct_count == len({s for s in ss if s is not None})
-    assert prof["s"].blank_count == sum(1 for s in ss if s is not None and s.strip(" \t") == "")
+    assert prof["s"].blank_count == sum(1 for s in ss if s is not None and s.strip(" \t\u00a0") == "")
     assert prof["k"].blank_count is None
