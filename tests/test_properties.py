@@ -53,3 +53,62 @@ def test_metrics_match_brute_force(spark, data):
     assert prof["s"].distinct_count == len({s for s in ss if s is not None})
     assert prof["s"].blank_count == sum(1 for s in ss if s is not None and s.strip(" \t\u00a0") == "")
     assert prof["k"].blank_count is None
+
+
+TIMES = ["2024-01-01 00:00:00", "2024-01-02 00:00:00", "2024-01-03 00:00:00"]
+versions = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(min_value=1, max_value=3)),
+        st.sampled_from(["pending", "shipped", None]),
+        st.sampled_from(["5", "5.00", "6"]),
+        st.sampled_from(TIMES),
+        st.sampled_from(["a.csv", "b.csv"]),
+        st.integers(min_value=0, max_value=2),
+    ),
+    max_size=12,
+)
+
+
+def _brute_current(rows):
+    from decimal import Decimal
+
+    by_key = {}
+    for oid, status, amount, landed, source, _ in rows:
+        if oid is not None:
+            by_key.setdefault(oid, []).append((status, Decimal(amount), landed, source))
+    out = {}
+    for oid, vs in by_key.items():
+        top = max((v[2], v[3]) for v in vs)
+        cands = {(v[0], v[1]) for v in vs if (v[2], v[3]) == top}
+        if len(cands) == 1:
+            out[oid] = cands.pop()
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=versions)
+def test_current_orders_match_brute_force_for_any_batching(spark, data):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shopmart.operators import current_state
+
+    schema = (
+        "order_id bigint, customer_id bigint, store_id int, order_date string, status string, "
+        "total_amount string, source_file string, landed_at timestamp_ntz, batch int"
+    )
+    rows = [
+        (o, 1, 1, "2024-01-01", s, a, f, dt.datetime.fromisoformat(t), b)
+        for o, s, a, t, f, b in data
+    ]
+    raw = spark.createDataFrame(rows, schema)
+    state = None
+    for b in (2, 0, 1, 0):
+        state = current_state.merge_orders(state, raw.where(F.col("batch") == b).drop("batch"))
+    got = {
+        r.order_id: (r.status, r.total_amount)
+        for r in current_state.current_orders(state).collect()
+    }
+    want = _brute_current([(o, s, a, t, f, b) for o, s, a, t, f, b in data])
+    assert got == want
