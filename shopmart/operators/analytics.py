@@ -268,3 +268,27 @@ def revenue_by_segment(fact: DataFrame, landed_customers: DataFrame) -> DataFram
         F.countDistinct("customer_id").alias("total_customers"),
         F.sum("line_total").alias("total_revenue"),
     )
+
+
+def purchase_intervals(fact: DataFrame) -> DataFrame:
+    """Per customer, over sold lines: distinct order days, and the mean and longest gap
+    in days between consecutive order days (NULL with a single day).
+
+    Rows are first reduced to distinct (customer, order day) pairs, so even the busiest
+    account contributes at most one row per calendar day to its window.
+    """
+    days = (
+        sold(fact)
+        .where(F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
+        .distinct()
+    )
+    by_customer = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.withColumn(
+        "gap", F.datediff("order_date", F.lag("order_date").over(by_customer))
+    )
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.max("gap").cast("int").alias("longest_gap_days"),
+    )

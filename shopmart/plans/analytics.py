@@ -102,6 +102,11 @@ def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_by_segment(fact_from_typed(typed_models(landed)), landed["customers"])
 
 
+def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order days per customer and the gaps between consecutive ones."""
+    return analytics.purchase_intervals(_fact(spark, source_dir))
+
+
 # Diagnostics ---------------------------------------------------------------------
 
 
@@ -310,3 +315,13 @@ SELECT {TRIM_ZS.format('c.segment')} AS segment, COUNT(DISTINCT s.order_id) AS t
        COUNT(DISTINCT s.customer_id) AS total_customers, SUM(s.line_total) AS total_revenue
 FROM sold s JOIN land_customers c ON c.customer_id = s.customer_id
 GROUP BY 1"""
+
+PURCHASE_INTERVALS_SQL = f"""WITH {FACT_SQL},
+d AS (SELECT DISTINCT customer_id, order_date FROM sold WHERE order_date IS NOT NULL),
+g AS (SELECT customer_id,
+             order_date - LAG(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)
+               AS gap
+      FROM d)
+SELECT customer_id, COUNT(*) AS order_days, AVG(gap) AS mean_gap_days,
+       CAST(MAX(gap) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY customer_id"""

@@ -30,6 +30,7 @@ CASES = [
     ("late_arrivals_by_day", analytics.LATE_ARRIVALS_BY_DAY_SQL),
     ("margin_by_category", analytics.MARGIN_BY_CATEGORY_SQL),
     ("revenue_by_segment", analytics.REVENUE_BY_SEGMENT_SQL),
+    ("purchase_intervals", analytics.PURCHASE_INTERVALS_SQL),
 ]
 
 
