@@ -47,9 +47,16 @@ def orders_enriched(
     items: DataFrame,
     customers: DataFrame,
     products: DataFrame,
+    row_bounds: dict[str, DataFrame] | None = None,
     **join_options,
 ) -> DataFrame:
-    """Build the fact from the four typed models (``stg_*``)."""
+    """Build the fact from the four typed models (``stg_*``).
+
+    ``row_bounds`` may give, for ``customers`` and ``products``, a table holding at least
+    as many rows (the raw extract the model was typed from), which is cheaper to count
+    when proving a side small enough to broadcast.
+    """
+    bounds = row_bounds or {}
     lines = items.select(
         "item_id", "order_id", "product_id", "quantity", "unit_price", "line_total"
     )
@@ -61,8 +68,14 @@ def orders_enriched(
 
     fact = lines.join(heads, "order_id")
     # Hot keys are counted on the narrow source tables, not on the joined rows.
-    fact = join_keyed(fact, buyers, "customer_id", hot_source=heads, **join_options)
-    fact = join_keyed(fact, goods, "product_id", hot_source=lines, **join_options)
+    fact = join_keyed(
+        fact, buyers, "customer_id", hot_source=heads,
+        bound_source=bounds.get("customers"), **join_options,
+    )
+    fact = join_keyed(
+        fact, goods, "product_id", hot_source=lines,
+        bound_source=bounds.get("products"), **join_options,
+    )
     return fact.select(*FACT_COLUMNS)
 
 

@@ -2,8 +2,9 @@
 
 Two strategies, chosen by measured size:
 
-- The keyed side is counted first. If it has at most ``broadcast_rows`` rows it is
-  broadcast: a proven bound, checked before the hint is given.
+- The keyed side (or a table known to hold at least as many rows) is counted first.
+  If it has at most ``broadcast_rows`` rows the keyed side is broadcast: a proven
+  bound, checked before the hint is given.
 - Otherwise both sides are shuffled on the key. A key may carry a large share of the
   big side (one product or one reseller account can hold a third of all lines), so
   keys with more than ``hot_key_rows`` rows on the big side are found with a map-side
@@ -84,16 +85,20 @@ def join_keyed(
     max_hot_keys: int = MAX_HOT_KEYS,
     salt_buckets: int = SALT_BUCKETS,
     hot_source: DataFrame | None = None,
+    bound_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``keyed`` on ``key``; broadcast when proven small, else salt hot keys.
 
     ``hot_source`` is a cheaper table carrying the same key in proportion to ``big`` (for
     example the source table ``big`` was joined from); hot keys are counted there instead
-    of recomputing ``big``.
+    of recomputing ``big``. ``bound_source`` is a table with at least as many rows as
+    ``keyed`` (such as the raw table ``keyed`` was filtered and de-duplicated from);
+    counting it proves the bound with a plain scan instead of recomputing ``keyed``.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a keyed join: {how}")
-    if keyed.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    sizer = bound_source if bound_source is not None else keyed
+    if sizer.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return big.join(F.broadcast(keyed), key, how)
     hot = hot_keys(hot_source if hot_source is not None else big, key, hot_key_rows, max_hot_keys)
     if not hot or how in ("left_semi", "left_anti"):

@@ -13,14 +13,19 @@ from shopmart.plans.models import (
     TYPED_SQL,
     fact_from_typed,
     landed_frames,
+    typed_from_sources,
     typed_models,
 )
 from shopmart.sources.tables import read_source
 from shopmart.sources.warehouse import LANDING, QUARANTINE, Warehouse
 
 
+def _typed(spark: SparkSession, source_dir: str):
+    return typed_from_sources(spark, source_dir)
+
+
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_from_typed(typed_models(landed_frames(spark, source_dir)))
+    return fact_from_typed(_typed(spark, source_dir))
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold against units in stock, per product."""
-    t = typed_models(landed_frames(spark, source_dir))
+    t = _typed(spark, source_dir)
     return analytics.stock_cover(t.products, fact_from_typed(t))
 
 
@@ -71,7 +76,7 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_deviation_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sold lines below, at or above list price, per category."""
-    t = typed_models(landed_frames(spark, source_dir))
+    t = _typed(spark, source_dir)
     return analytics.price_deviation_by_category(fact_from_typed(t), t.products)
 
 
@@ -93,13 +98,13 @@ def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, cost of goods and margin per category over sold lines."""
     landed = landed_frames(spark, source_dir)
-    return analytics.margin_by_category(fact_from_typed(typed_models(landed)), landed["products"])
+    return analytics.margin_by_category(_fact(spark, source_dir), landed["products"])
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, customers and revenue per customer segment over sold lines."""
     landed = landed_frames(spark, source_dir)
-    return analytics.revenue_by_segment(fact_from_typed(typed_models(landed)), landed["customers"])
+    return analytics.revenue_by_segment(_fact(spark, source_dir), landed["customers"])
 
 
 def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:

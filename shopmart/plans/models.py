@@ -19,12 +19,13 @@ from shopmart.sources.warehouse import ANALYTICS, Warehouse
 
 @dataclass(frozen=True)
 class Typed:
-    """The four typed models."""
+    """The four typed models, and optionally the raw tables they come from."""
 
     orders: DataFrame
     items: DataFrame
     customers: DataFrame
     products: DataFrame
+    raw: dict[str, DataFrame] | None = None
 
 
 def landed_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -37,21 +38,23 @@ def landed_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def typed_models(landed: dict[str, DataFrame]) -> Typed:
+def typed_models(landed: dict[str, DataFrame], raw: dict[str, DataFrame] | None = None) -> Typed:
     return Typed(
         orders=staging.stg_orders(landed["orders"]),
         items=staging.stg_order_items(landed["order_items"]),
         customers=staging.stg_customers(landed["customers"]),
         products=staging.stg_products(landed["products"]),
+        raw=raw,
     )
 
 
 def typed_from_sources(spark: SparkSession, source_dir: str) -> Typed:
-    return typed_models(landed_frames(spark, source_dir))
+    raw = {n: read_source(spark, source_dir, n) for n in ("customers", "products")}
+    return typed_models(landed_frames(spark, source_dir), raw)
 
 
 def fact_from_typed(t: Typed) -> DataFrame:
-    return build_fact(t.orders, t.items, t.customers, t.products)
+    return build_fact(t.orders, t.items, t.customers, t.products, row_bounds=t.raw)
 
 
 def fact_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
