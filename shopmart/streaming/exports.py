@@ -30,6 +30,8 @@ def export_stream(
     """A streaming DataFrame over the export files of ``kind`` landing in ``folder``."""
     reader = spark.readStream.format(fmt).schema(SCHEMAS[kind]).option("latestFirst", "false")
     if fmt == "csv":
+        # Same conventions as the batch reader: header names checked against the schema,
+        # no trimming, and only an unquoted empty field read as NULL.
         reader = (
             reader.option("header", "true")
             .option("escape", '"')
@@ -37,6 +39,7 @@ def export_stream(
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("nullValue", None)
         )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
