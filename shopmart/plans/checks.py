@@ -7,8 +7,6 @@ it reports every row and then raises on a mismatch, as its gate does.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,7 @@ from shopmart.operators import quality, reconcile, suites, violations
 from shopmart.operators.profiling import profile_tables
 from shopmart.operators.staging import ORDER_STATUSES
 from shopmart.plans.models import (
-    FACT_SQL,
     LANDED_SQL,
-    MARTS,
     MARTS_SQL,
     TYPED_SQL,
     landed_frames,

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over export folders: continuous landing, each line at its
+earliest landing, and daily revenue closed by a landing-time watermark."""
