@@ -292,3 +292,18 @@ def purchase_intervals(fact: DataFrame) -> DataFrame:
         F.avg("gap").alias("mean_gap_days"),
         F.max("gap").cast("int").alias("longest_gap_days"),
     )
+
+
+def revenue_by_store(fact_with_store: DataFrame) -> DataFrame:
+    """Per selling store (NULL one group), over sold lines: distinct orders, distinct
+    customers and revenue. The fact must carry ``store_id`` from each line's order
+    version (``orders_enriched(..., order_extras=("store_id",))``)."""
+    return (
+        sold(fact_with_store)
+        .groupBy("store_id")
+        .agg(
+            F.countDistinct("order_id").alias("total_orders"),
+            F.countDistinct("customer_id").alias("total_customers"),
+            F.sum("line_total").alias("total_revenue"),
+        )
+    )

@@ -48,19 +48,22 @@ def orders_enriched(
     customers: DataFrame,
     products: DataFrame,
     row_bounds: dict[str, DataFrame] | None = None,
+    order_extras: tuple[str, ...] = (),
     **join_options,
 ) -> DataFrame:
     """Build the fact from the four typed models (``stg_*``).
 
     ``row_bounds`` may give, for ``customers`` and ``products``, a table holding at least
     as many rows (the raw extract the model was typed from), which is cheaper to count
-    when proving a side small enough to broadcast.
+    when proving a side small enough to broadcast. ``order_extras`` names further columns
+    of ``orders`` to carry after the standard ones, taken from the same order version
+    each line is paired with.
     """
     bounds = row_bounds or {}
     lines = items.select(
         "item_id", "order_id", "product_id", "quantity", "unit_price", "line_total"
     )
-    heads = orders.select("order_id", "order_date", "status", "customer_id")
+    heads = orders.select("order_id", "order_date", "status", "customer_id", *order_extras)
     buyers = customers.select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name"), "country"
     )
@@ -76,7 +79,7 @@ def orders_enriched(
         fact, goods, "product_id", hot_source=lines,
         bound_source=bounds.get("products"), **join_options,
     )
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *order_extras)
 
 
 def sold(fact: DataFrame) -> DataFrame:

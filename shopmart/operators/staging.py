@@ -17,14 +17,19 @@ from shopmart.functions.text import trim_spaces
 ORDER_STATUSES = ("delivered", "shipped", "pending", "cancelled")
 
 
-def stg_orders(landed_orders: DataFrame) -> DataFrame:
-    """Typed order headers: ids, ISO date, trimmed status, amount as money."""
+def stg_orders(landed_orders: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
+    """Typed order headers: ids, ISO date, trimmed status, amount as money.
+
+    ``extras`` names landed columns to keep unchanged after the standard ones (such as
+    ``store_id`` for store reporting).
+    """
     return landed_orders.where(F.col("order_id").isNotNull()).select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         parse_iso_date("order_date", "order_date").alias("order_date"),
         trim_spaces("status").alias("status"),
         F.col("total_amount").cast("decimal(10,2)").alias("total_amount"),
+        *[F.col(c) for c in extras],
     )
 
 

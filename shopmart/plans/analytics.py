@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators import analytics, diagnostics, marts
+from shopmart.operators import analytics, diagnostics, marts, staging
+from shopmart.operators.fact import orders_enriched as orders_enriched_fact
 from shopmart.plans.models import (
     FACT_SQL,
     LANDED_SQL,
@@ -107,6 +108,21 @@ def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.revenue_by_segment(_fact(spark, source_dir), landed["customers"])
 
 
+def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and revenue per selling store over sold lines."""
+    landed = landed_frames(spark, source_dir)
+    t = typed_from_sources(spark, source_dir)
+    fact = orders_enriched_fact(
+        staging.stg_orders(landed["orders"], extras=("store_id",)),
+        t.items,
+        t.customers,
+        t.products,
+        row_bounds=t.raw,
+        order_extras=("store_id",),
+    )
+    return analytics.revenue_by_store(fact)
+
+
 def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order days per customer and the gaps between consecutive ones."""
     return analytics.purchase_intervals(_fact(spark, source_dir))
@@ -330,3 +346,15 @@ g AS (SELECT customer_id,
 SELECT customer_id, COUNT(*) AS order_days, AVG(gap) AS mean_gap_days,
        CAST(MAX(gap) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY customer_id"""
+
+REVENUE_BY_STORE_SQL = f"""WITH {TYPED_SQL},
+o AS (SELECT order_id, customer_id, {TRIM_ZS.format('status')} AS status, store_id
+      FROM land_orders WHERE order_id IS NOT NULL)
+SELECT o.store_id, COUNT(DISTINCT o.order_id) AS total_orders,
+       COUNT(DISTINCT o.customer_id) AS total_customers, SUM(i.line_total) AS total_revenue
+FROM stg_order_items i
+JOIN o ON o.order_id = i.order_id
+JOIN stg_customers c ON c.customer_id = o.customer_id
+JOIN stg_products p ON p.product_id = i.product_id
+WHERE o.status <> 'cancelled'
+GROUP BY o.store_id"""

@@ -31,6 +31,7 @@ CASES = [
     ("margin_by_category", analytics.MARGIN_BY_CATEGORY_SQL),
     ("revenue_by_segment", analytics.REVENUE_BY_SEGMENT_SQL),
     ("purchase_intervals", analytics.PURCHASE_INTERVALS_SQL),
+    ("revenue_by_store", analytics.REVENUE_BY_STORE_SQL),
 ]
 
 
