@@ -139,3 +139,17 @@ def test_against_sql(spark, sf_small, name, sql):
 def test_gated_run_against_sql_on_clean_data(spark, scratch_dir):
     folder = fixture.write_tables(spark, f"{scratch_dir}/src", fixture.raw_tables(spark))
     assert assert_same(jobs.job_gated_run(spark, folder), folder, jobs.JOB_GATED_RUN_SQL) == 84
+
+
+def test_load_preview_shows_rows_of_every_landed_table(spark, scratch_dir):
+    wh = _warehouse(spark, scratch_dir)
+    shown = {}
+    jobs.ingest(fixture.raw_tables(spark), wh, show=lambda name, rows: shown.setdefault("ingest", (name, rows)))
+    assert shown["ingest"][0] == "orders" and len(shown["ingest"][1]) == 5
+    previews = {}
+    counts = jobs.load_preview(wh, show=lambda name, rows: previews.__setitem__(name, rows))
+    assert set(previews) == {"orders", "order_items", "customers", "products"}
+    assert all(0 < len(rows) <= 5 for rows in previews.values())
+    assert {r.table_name: r.row_count for r in counts.collect()} == {
+        "orders": 5, "order_items": 7, "customers": 4, "products": 5,
+    }
