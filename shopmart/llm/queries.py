@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import bpe, language_id, license_scan, quality_rules
+from shopmart.llm import (
+    bpe,
+    decontaminate,
+    language_id,
+    license_scan,
+    line_dedup,
+    ngram_join,
+    quality_rules,
+)
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -43,3 +51,22 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences and notices found in every document."""
     return license_scan.summarise(license_scan.scan(read(spark, source_dir, "documents")))
+
+
+def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without boilerplate lines, and how many were removed."""
+    documents = read(spark, source_dir, "documents").select("doc_id", "text", "source")
+    cleaned = line_dedup.remove_boilerplate(documents, removed_column="n_removed")
+    return cleaned.select("doc_id", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return decontaminate.find_items(
+        read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark")
+    )
+
+
+def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and its number of links."""
+    return ngram_join.near_duplicates(read(spark, source_dir, "documents"))
