@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopmart.llm import (
     bpe,
     decontaminate,
+    html_text,
     language_id,
     license_scan,
     line_dedup,
@@ -70,3 +71,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and its number of links."""
     return ngram_join.near_duplicates(read(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.main_text(read(spark, source_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
