@@ -14,6 +14,7 @@ from shopmart.llm import (
     line_dedup,
     ngram_join,
     quality_rules,
+    suffix_dedup,
 )
 
 
@@ -77,3 +78,14 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.main_text(read(spark, source_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document loses to passages of earlier ones, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
