@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmart.llm import bpe, decontaminate, line_dedup, ngram_join, quality_rules
 
@@ -13,8 +14,12 @@ def keep_good(spark: SparkSession, documents: DataFrame, source_dir: str) -> Dat
 
 
 def drop_boilerplate(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without the lines that many sites share."""
-    return line_dedup.remove_boilerplate(documents)
+    """Documents without the lines that many sites share; n_chars follows the text."""
+    cleaned = line_dedup.remove_boilerplate(documents)
+    if "n_chars" not in documents.columns:
+        return cleaned
+    kind = documents.schema["n_chars"].dataType
+    return cleaned.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def keep_one_of_each_group(
