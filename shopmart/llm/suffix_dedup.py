@@ -3,7 +3,9 @@
 A suffix array finds every repeated string of a block of text, but no block can hold a
 corpus. So the windows of LENGTH bytes are dealt out first: each goes where its smallest
 short string (by hash) sends it, which depends on nothing but the window, so equal windows
-always meet. Neighbouring windows mostly share that string and travel as one strip.
+always meet. Neighbouring windows mostly share that string and travel as one strip. Strips
+whose short string occurs in one document only cannot hold a repeat and stay where they
+are: the short strings are counted first.
 
 Each group of strips gets a suffix array in two stages. Suffixes smaller than their
 successor are sorted directly; all others follow from a scan of the buckets of equal first
@@ -14,22 +16,27 @@ document are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shopmart.llm.text import _power_tables, flat_bytes, gather, mix, pieces
+from shopmart.llm.text import _power_tables, flat_bytes, gather, mix
 
 LENGTH = 50
 #: Bytes of the short strings that deal out windows. Longer ones are rarer, so that fewer
 #: different windows meet; shorter ones make longer strips.
 ANCHOR = 16
-#: Windows that one group of strips holds on average, and bytes of one group of documents.
-GROUP_WINDOWS = 2 << 20
-GROUP_BYTES = 8 << 20
+#: Bytes of text that one group of documents, of strips, or of anchors stands for.
+DOCUMENT_GROUP_BYTES = 3 << 20
+STRIP_GROUP_BYTES = 4 << 20
+ANCHOR_GROUP_BYTES = 32 << 20
+
+#: Bits kept of an anchor's hash. Anchors that agree in them are treated as one, which
+#: costs time but changes nothing.
+KEY_BITS = 48
 
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -72,7 +79,7 @@ def _first_documents(strings: np.ndarray, *ids: np.ndarray) -> tuple[np.ndarray,
 
 
 def _strips(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Strips of a piece of the table: (anchor, text, start, real, extra) and all bytes.
+    """Strips of a piece of the table: (key, text, start, real, extra) and all bytes.
 
     real counts the windows of a strip. extra more suffixes follow them, up to the next
     one that is smaller than its successor, where the direct sort can begin.
@@ -85,7 +92,8 @@ def _strips(texts: pa.Array) -> tuple[np.ndarray, ...]:
     anchors[: size + LENGTH - 8] ^= eight[8 : size + LENGTH] * np.uint64(0xC2B2AE3D27D4EB4F)
     anchors ^= anchors >> np.uint64(29)
     anchors *= np.uint64(0xBF58476D1CE4E5B9)
-    least = (anchors >> np.uint64(32)).astype(np.uint32)
+    least = anchors
+    del eight, anchors
     width, reach = 1, LENGTH - ANCHOR + 1
     while width < reach:
         step = min(width, reach - width)
@@ -115,7 +123,8 @@ def _strips(texts: pa.Array) -> tuple[np.ndarray, ...]:
     smaller = rising[differs]
     next_smaller = np.minimum.accumulate(np.where(smaller, place, size)[::-1])[::-1]
     extra = np.minimum(next_smaller[end - 1], starts[text + 1]) - (end - 1)
-    return least[begin].astype(np.int64), text, begin, end - begin, extra, padded
+    key = (mix(least[begin]) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    return key, text, begin, end - begin, extra, padded
 
 
 def _spans(ids, versions, starts, windows) -> tuple[np.ndarray, ...]:
@@ -141,51 +150,108 @@ def _by_document(spans: list[tuple[np.ndarray, ...]], groups: int) -> Iterator[d
         }
 
 
-def _deal(documents: DataFrame, groups: int, text_groups: int) -> DataFrame:
-    """Strips packed by group, and spans that are settled within one piece of the table.
+def _group_of(keys: np.ndarray, groups: int) -> np.ndarray:
+    """Equal ranges of keys, so that a group's sorted keys lie close together."""
+    return (keys >> 16) * groups >> (KEY_BITS - 16)
+
 
-    Where a piece has the same strip in several documents, only the smallest document's
+def _repeated_anchors(texts: GroupedData, groups: int) -> DataFrame:
+    """Per group of documents, its anchors that occur in two documents or more, packed."""
+
+    def list_anchors(table: pa.Table) -> pa.Table:
+        key, text, *_ = _strips(table.column("text"))
+        order = np.argsort(key, kind="stable")
+        key, text = key[order], text[order]
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        last = np.append(first[1:], len(key)) - 1
+        shared = text[first] != text[last]
+        key = key[first]
+        cuts = np.searchsorted(_group_of(key, groups), np.arange(groups + 1))
+        rows = [
+            {
+                "at": int(g),
+                "to": table.column("to")[0].as_py(),
+                "packed": _pack(
+                    np.diff(key[cuts[g] : cuts[g + 1]], prepend=0),
+                    shared[cuts[g] : cuts[g + 1]].astype(np.uint8),
+                ),
+            }
+            for g in np.flatnonzero(np.diff(cuts))
+        ]
+        return pa.Table.from_pylist(rows, schema=listed)
+
+    def choose(table: pa.Table) -> pa.Table:
+        parts = [_unpack(p, [np.int64, np.uint8]) for p in table.column("packed").to_pylist()]
+        keys = [np.cumsum(k) for k, _ in parts]
+        ordered = np.sort(np.concatenate([*keys, *(k[f > 0] for k, (_, f) in zip(keys, parts))]))
+        again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        rows = []
+        for to, own in zip(table.column("to").to_pylist(), keys):
+            own = np.intersect1d(own, again, assume_unique=True)
+            if len(own):
+                rows.append({"to": to, "packed": _pack(np.diff(own, prepend=0))})
+        return pa.Table.from_pylist(rows, schema=chosen)
+
+    listed = pa.schema([("at", pa.int64()), ("to", pa.int64()), ("packed", pa.binary())])
+    chosen = pa.schema([("to", pa.int64()), ("packed", pa.binary())])
+    return (
+        texts.applyInArrow(list_anchors, "at long, to long, packed binary")
+        .groupBy("at")
+        .applyInArrow(choose, "to long, packed binary")
+    )
+
+
+def _deal(texts: GroupedData, anchors: DataFrame, groups: int, text_groups: int) -> DataFrame:
+    """Strips with a repeated anchor, packed by group, and spans that are settled already.
+
+    Where a group of documents has the same strip in several, only the smallest document's
     goes on; in the others it is a repeat whatever else there is.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            anchor, text, begin, real, extra, data = _strips(piece.column("text"))
-            if not len(anchor):
-                continue
-            ids = piece.column("id").to_numpy()[text]
-            versions = piece.column("version").to_numpy()[text]
-            offsets = flat_bytes(piece.column("text"))[1]
-            which, smallest = _first_documents(
-                _string_hashes(data, begin, real + LENGTH - 1), ids
+    def run(table: pa.Table, repeated: pa.Table) -> pa.Table:
+        if not table.num_rows or not repeated.num_rows:
+            return schema.empty_table()
+        strips = _strips(table.column("text"))
+        data = strips[-1]
+        wanted = [
+            np.cumsum(_unpack(p, [np.int64])[0]) for p in repeated.column("packed").to_pylist()
+        ]
+        some = np.isin(strips[0], np.concatenate(wanted))
+        key, text, begin, real, extra = (x[some] for x in strips[:-1])
+        ids = table.column("id").to_numpy()[text]
+        versions = table.column("version").to_numpy()[text]
+        offsets = flat_bytes(table.column("text"))[1]
+        which, smallest = _first_documents(_string_hashes(data, begin, real + LENGTH - 1), ids)
+        repeat = ids > smallest[which]
+        rows = []
+        if repeat.any():
+            start = begin[repeat] - offsets[text[repeat]]
+            settled = _spans(ids[repeat], versions[repeat], start, real[repeat])
+            rows = [{"settled": True, **row} for row in _by_document([settled], text_groups)]
+        group = _group_of(key, groups)
+        group[repeat] = groups
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(groups + 1))
+        for g in np.flatnonzero(np.diff(cuts)):
+            mine = order[cuts[g] : cuts[g + 1]]
+            sizes = real[mine] + extra[mine] + LENGTH - 1
+            at = gather(begin[mine], sizes)
+            inside = at < np.repeat(offsets[text[mine] + 1], sizes)
+            packed = _pack(
+                np.diff(ids[mine], prepend=0),
+                versions[mine].astype(np.int32),
+                (begin[mine] - offsets[text[mine]]).astype(np.int32),
+                real[mine].astype(np.int32),
+                extra[mine].astype(np.int32),
+                np.where(inside, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8),
             )
-            repeat = ids > smallest[which]
-            rows = []
-            if repeat.any():
-                start = begin[repeat] - offsets[text[repeat]]
-                settled = _spans(ids[repeat], versions[repeat], start, real[repeat])
-                rows = [{"settled": True, **row} for row in _by_document([settled], text_groups)]
-            group = (mix(anchor) % np.uint64(groups)).astype(np.int64)
-            group[repeat] = groups
-            order = np.argsort(group, kind="stable")
-            cuts = np.searchsorted(group[order], np.arange(groups + 1))
-            for g in np.flatnonzero(np.diff(cuts)):
-                mine = order[cuts[g] : cuts[g + 1]]
-                at = gather(begin[mine], real[mine] + extra[mine] + LENGTH - 1)
-                ends = np.repeat(offsets[text[mine] + 1], real[mine] + extra[mine] + LENGTH - 1)
-                packed = _pack(
-                    np.diff(ids[mine], prepend=0),
-                    versions[mine].astype(np.int32),
-                    (begin[mine] - offsets[text[mine]]).astype(np.int32),
-                    real[mine].astype(np.int32),
-                    extra[mine].astype(np.int32),
-                    np.where(at < ends, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8),
-                )
-                rows.append({"settled": False, "to": int(g), "packed": packed})
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            rows.append({"settled": False, "to": int(g), "packed": packed})
+        return pa.Table.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("settled", pa.bool_()), ("to", pa.int64()), ("packed", pa.binary())])
-    return documents.mapInArrow(run, "settled boolean, to long, packed binary")
+    return texts.cogroup(anchors.groupBy("to")).applyInArrow(
+        run, "settled boolean, to long, packed binary"
+    )
 
 
 def _sorted_directly(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -362,10 +428,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     unique = read.groupBy("doc_id").count().where("count > 1").isEmpty()
     version = F.lit(0) if unique else F.hash("text")
     size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups, text_groups = size // GROUP_WINDOWS + 1, size // GROUP_BYTES | 1
+    text_groups = size // DOCUMENT_GROUP_BYTES | 1
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_DOCUMENT - 1))
     numbered = read.select("doc_id", number.alias("id"), version.alias("version"), "text")
-    dealt = _deal(numbered.select("id", "version", "text"), groups, text_groups)
+    # The same grouping serves three steps, so Spark shuffles the texts once.
+    texts = numbered.withColumn("to", F.pmod("id", F.lit(text_groups))).groupBy("to")
+    anchors = _repeated_anchors(texts, size // ANCHOR_GROUP_BYTES + 1)
+    dealt = _deal(texts, anchors, size // STRIP_GROUP_BYTES + 1, text_groups)
     spans = _find_repeats(dealt, text_groups)
     kinds = [np.int64, np.int32, np.int32, np.int32]
 
@@ -403,9 +472,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (
-        numbered.groupBy(F.pmod("id", F.lit(text_groups)).alias("to"))
-        .cogroup(spans.groupBy("to"))
-        .applyInArrow(
+        texts.cogroup(spans.groupBy("to")).applyInArrow(
             finish,
             f"doc_id {kind}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary",
         )
