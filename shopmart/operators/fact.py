@@ -53,9 +53,9 @@ def orders_enriched(
 ) -> DataFrame:
     """Build the fact from the four typed models (``stg_*``).
 
-    ``row_bounds`` may give, for ``customers`` and ``products``, a table holding at least
-    as many rows (the raw extract the model was typed from), which is cheaper to count
-    when proving a side small enough to broadcast. ``order_extras`` names further columns
+    ``row_bounds`` may give the raw tables the models were typed from, which are cheaper
+    to count: ``customers`` and ``products`` when proving a side small enough to
+    broadcast, ``shop_orders`` and ``order_items`` when looking for hot keys. ``order_extras`` names further columns
     of ``orders`` to carry after the standard ones, taken from the same order version
     each line is paired with.
     """
@@ -70,13 +70,13 @@ def orders_enriched(
     goods = products.select("product_id", "product_name", "category")
 
     fact = lines.join(heads, "order_id")
-    # Hot keys are counted on the narrow source tables, not on the joined rows.
+    # Hot keys are counted on one column of the raw exports where these are given.
     fact = join_keyed(
-        fact, buyers, "customer_id", hot_source=heads,
+        fact, buyers, "customer_id", hot_source=bounds.get("shop_orders", heads),
         bound_source=bounds.get("customers"), **join_options,
     )
     fact = join_keyed(
-        fact, goods, "product_id", hot_source=lines,
+        fact, goods, "product_id", hot_source=bounds.get("order_items", lines),
         bound_source=bounds.get("products"), **join_options,
     )
     return fact.select(*FACT_COLUMNS, *order_extras)

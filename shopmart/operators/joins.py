@@ -6,14 +6,13 @@ Two strategies, chosen by measured size:
   If it has at most ``broadcast_rows`` rows the keyed side is broadcast: a proven
   bound, checked before the hint is given.
 - Otherwise both sides are shuffled on the key. A key may carry a large share of the
-  big side (one product or one reseller account can hold a third of all lines), so
-  keys with more than ``hot_key_rows`` rows on the big side are found with a map-side
-  combined count. At most ``max_hot_keys`` such keys are taken to the Spark driver (checked
-  before collecting); each hot key's rows on the big side are spread over
-  ``salt_buckets`` salts chosen by a hash of the row, and the keyed side's rows for
-  that key are copied once per salt. Every big-side row still meets each matching
-  keyed row exactly once, so results do not change. Adaptive execution's own skew
-  handling remains as a second line of defence.
+  big side (one product or one reseller account can hold a third of all lines). A key
+  is hot when it holds more rows than a shuffle partition would on average, so there
+  are never more hot keys than partitions. A hot key's rows on the big side are spread
+  over as many salts as it fills partitions, chosen by a hash of the row, and the keyed
+  side's rows for that key are copied once per salt. Every big-side row still meets each
+  matching keyed row exactly once, so results do not change. Adaptive execution's own
+  skew handling remains as a second line of defence.
 """
 
 from __future__ import annotations
@@ -22,55 +21,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
-HOT_KEY_ROWS = 2_000_000
-MAX_HOT_KEYS = 10_000
-SALT_BUCKETS = 64
 
-_SALT = "__salt"
+_SALT, _SALTS = "__salt", "__salts"
 
 
-def hot_keys(big: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> list | None:
-    """Non-NULL keys holding more than ``hot_key_rows`` rows of ``big``.
+def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Keys with more than their share of ``big``'s rows: (key, number of salts).
 
-    Returns None when more than ``max_hot_keys`` keys qualify: the load is then spread
-    over many keys and plain hash partitioning balances it.
+    At most ``partitions`` rows. NULL keys match nothing and are left out.
     """
-    heavy = (
-        big.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > hot_key_rows)
-        .select(key)
-    )
-    rows = heavy.limit(max_hot_keys + 1).collect()
-    if len(rows) > max_hot_keys:
-        return None
-    return [r[0] for r in rows]
+    rows = big.where(F.col(key).isNotNull()).select(key)
+    share = max(1, -(-rows.count() // partitions))
+    counted = rows.groupBy(key).count().where(F.col("count") > share)
+    return counted.select(key, F.ceil(F.col("count") / share).cast("int").alias(_SALTS))
 
 
 def salted_join(
-    big: DataFrame,
-    keyed: DataFrame,
-    key: str,
-    hot: list,
-    salt_buckets: int = SALT_BUCKETS,
-    how: str = "inner",
+    big: DataFrame, keyed: DataFrame, key: str, hot: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join on ``key`` with the rows of hot keys spread over ``salt_buckets`` salts."""
-    if not hot:
-        return big.join(keyed, key, how)
-    is_hot = F.col(key).isin(hot)
+    """Join on ``key`` with the rows of hot keys spread over their number of salts.
+
+    ``hot`` comes from :func:`hot_keys`, which bounds its size, so it is broadcast.
+    """
+    salts = F.coalesce(_SALTS, F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.withColumn(
-        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
+    big_salted = (
+        big.join(F.broadcast(hot), key, "left")
+        .withColumn(_SALT, F.pmod(row_hash, salts).cast("int"))
+        .drop(_SALTS)
     )
-    keyed_salted = keyed.withColumn(
-        _SALT,
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
+    keyed_salted = (
+        keyed.join(F.broadcast(hot), key, "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop(_SALTS)
     )
     return big_salted.join(keyed_salted, [key, _SALT], how).drop(_SALT)
 
@@ -81,17 +64,15 @@ def join_keyed(
     key: str,
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    salt_buckets: int = SALT_BUCKETS,
+    partitions: int | None = None,
     hot_source: DataFrame | None = None,
     bound_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``keyed`` on ``key``; broadcast when proven small, else salt hot keys.
 
     ``hot_source`` is a cheaper table carrying the same key in proportion to ``big`` (for
-    example the source table ``big`` was joined from); hot keys are counted there instead
-    of recomputing ``big``. ``bound_source`` is a table with at least as many rows as
+    example the raw export ``big`` was typed from); hot keys are counted there instead of
+    recomputing ``big``. ``partitions`` defaults to the session's shuffle partitions. ``bound_source`` is a table with at least as many rows as
     ``keyed`` (such as the raw table ``keyed`` was filtered and de-duplicated from);
     counting it proves the bound with a plain scan instead of recomputing ``keyed``.
     """
@@ -100,9 +81,10 @@ def join_keyed(
     sizer = bound_source if bound_source is not None else keyed
     if sizer.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return big.join(F.broadcast(keyed), key, how)
-    hot = hot_keys(hot_source if hot_source is not None else big, key, hot_key_rows, max_hot_keys)
-    if not hot or how in ("left_semi", "left_anti"):
+    if how in ("left_semi", "left_anti"):
         # Semi and anti joins emit big-side rows only; salting the keyed side would not
         # change their result, and adaptive skew splitting applies to them directly.
         return big.join(keyed, key, how)
-    return salted_join(big, keyed, key, hot, salt_buckets, how)
+    partitions = partitions or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(hot_source if hot_source is not None else big, key, partitions)
+    return salted_join(big, keyed, key, hot, how)

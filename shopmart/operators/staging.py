@@ -33,8 +33,11 @@ def stg_orders(landed_orders: DataFrame, extras: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def stg_order_items(landed_items: DataFrame) -> DataFrame:
-    """Typed order lines with ``line_total`` = quantity x charged unit price, exact."""
+def stg_order_items(landed_items: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
+    """Typed order lines with ``line_total`` = quantity x charged unit price, exact.
+
+    ``extras`` names landed columns to keep unchanged after the standard ones.
+    """
     quantity = strict_int("quantity", "quantity")
     price = F.col("unit_price").cast("decimal(10,2)")
     return landed_items.where(F.col("item_id").isNotNull()).select(
@@ -44,6 +47,7 @@ def stg_order_items(landed_items: DataFrame) -> DataFrame:
         quantity.alias("quantity"),
         price.alias("unit_price"),
         (quantity * price).alias("line_total"),
+        *[F.col(c) for c in extras],
     )
 
 

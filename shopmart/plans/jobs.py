@@ -67,18 +67,54 @@ Preview = Callable[[str, list], None]
 # Sources ---------------------------------------------------------------------------
 
 
-def read_exports(spark: SparkSession, orders_path: str, items_path: str) -> dict[str, DataFrame]:
+def read_exports(
+    spark: SparkSession, orders_path: str, items_path: str, null_tokens: tuple[str, ...] = ()
+) -> dict[str, DataFrame]:
     """The two headed CSV exports, every column as text, names normalised.
 
-    Landing parses the money columns by name afterwards, so the column order in the
-    files does not matter.
+    Each file is read by its own header, so column order and spelling may differ between
+    files. ``null_tokens`` are texts that stand for a missing value.
     """
     return {
-        "shop_orders": landing.normalise_headers(read_csv_text(spark, orders_path)),
-        "order_items": landing.normalise_headers(read_csv_text(spark, items_path)),
+        name: landing.normalise_headers(read_csv_text(spark, path, null_tokens=null_tokens))
+        for name, path in (("shop_orders", orders_path), ("order_items", items_path))
+    }
+
+
+def land_exports(warehouse: Warehouse, exports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the landed orders and order lines by the content of the exports."""
+    return {
+        "orders": warehouse.save(landing.land_orders(exports["shop_orders"]), LANDING, "orders"),
+        "order_items": warehouse.save(
+            landing.land_order_items(exports["order_items"]), LANDING, "order_items"
+        ),
     }
 
 
+def column_fill(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, non-NULL values and distinct values, compared as text."""
+
+    def of(name: str, table: DataFrame) -> DataFrame:
+        cells = F.array(
+            *[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
+              for c in table.columns]
+        )
+        return (
+            table.select(F.explode(cells).alias("cell"))
+            .groupBy("cell.name", "cell.value")
+            .count()
+            .groupBy(F.lit(name).alias("table_name"), F.col("name").alias("column_name"))
+            .agg(
+                F.sum("count").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("count"))), F.lit(0))
+                .alias("filled"),
+                F.count("value").alias("distinct_values"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, [of(name, table) for name, table in tables.items()])
+
+
 def read_exports_and_database(
     spark: SparkSession,
     orders_path: str,

@@ -49,7 +49,8 @@ def typed_models(landed: dict[str, DataFrame], raw: dict[str, DataFrame] | None
 
 
 def typed_from_sources(spark: SparkSession, source_dir: str) -> Typed:
-    raw = {n: read_source(spark, source_dir, n) for n in ("customers", "products")}
+    names = ("customers", "products", "shop_orders", "order_items")
+    raw = {n: read_source(spark, source_dir, n) for n in names}
     return typed_models(landed_frames(spark, source_dir), raw)
 
 

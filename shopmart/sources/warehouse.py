@@ -8,10 +8,10 @@ Schemas follow the layers of the job:
 - ``analytics``: stored marts.
 
 A stored table is replaced by writing the new content to a fresh version folder and
-pointing the catalog entry at it. Nothing is deleted, readers of the previous version
-are unaffected, and a job may rebuild a table from the table itself. Replacing is
-therefore not a single atomic step: between the drop and the re-creation of the
-catalog entry the table is briefly absent.
+pointing the catalog entry at it in one step, so a stopped job leaves the old version or
+the new one. Nothing is deleted, readers of the previous version are unaffected, and a
+job may rebuild a table from the table itself. Only a table whose columns change is
+dropped from the catalog and created anew.
 """
 
 from __future__ import annotations
@@ -60,7 +60,14 @@ class Warehouse:
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{db}.db/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(schema, name)}")
+        if self.exists(schema, name):
+            stored = self.spark.read.parquet(path).dtypes
+            if self.table(schema, name).dtypes == stored:
+                table = self._qualified(schema, name)
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(f"{db}.{name}")
+                return self.table(schema, name)
+            self.spark.sql(f"DROP TABLE {self._qualified(schema, name)}")
         self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
         return self.table(schema, name)
 

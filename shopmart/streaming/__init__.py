@@ -1,2 +1,2 @@
-"""Structured Streaming jobs over export folders: continuous landing, each line at its
-earliest landing, and daily revenue closed by a landing-time watermark."""
+"""Structured Streaming jobs over export folders: continuous landing, a log of when each
+row first landed, and daily revenue that closes by landing time."""

@@ -1,163 +1,70 @@
 """Daily sold revenue that closes each order day three days after it ends.
 
-Input is the stream of line contributions (each distinct line at its earliest
-landing; see :mod:`shopmart.streaming.first_landing`), joined to the typed orders,
-customers and products that are landed when the stream runs, and kept to sold lines.
-A line counts for order day D when it first landed before midnight ending D+3; a line
-landing later is late: it adds to the day's late count, not to its revenue.
-
-A stateful operator keyed by order day keeps running totals only while the day is
-open. Each micro-batch emits the change of every day it touched (``kind='delta'``);
-when the landing-time watermark passes the day's closing time, the operator emits the
-day's totals once (``kind='closed'``) and drops its state. Late lines of a closed day
-still emit their delta. Summing the deltas gives the final daily figures, including
-days still open when the stream stops.
+Input are the logs of arrivals of both exports (see :mod:`shopmart.streaming.arrivals`).
+A line waits until its order has landed too, and arrives with the later of both. It
+counts for order day D when it arrives before midnight ending D+3; a line arriving later
+is late: it adds to the day's late count, not to its revenue, also long after the day
+was closed. Only landing times decide, not when files are read.
+
+The figures of a day are final once every export up to its closing time has been read.
+:func:`close_days` then publishes the day, once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shopmart.functions.parsing import strict_int
+from shopmart.operators.fact import sold
+from shopmart.operators.joins import join_keyed
+from shopmart.operators.staging import stg_order_items, stg_orders
 
 CLOSE_AFTER_DAYS = 4  # midnight ending D+3
-BROADCAST_ROWS = 1_000_000
-
-OUTPUT_SCHEMA = (
-    "kind string, order_date date, revenue decimal(38,2), counted_lines bigint, late_lines bigint"
-)
-STATE_SCHEMA = "revenue decimal(38,2), counted_lines long, late_lines long"
-
 
-def _join_static(stream: DataFrame, static: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Stream-static join, broadcasting the static side when a count proves it small."""
-    if static.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        static = F.broadcast(static)
-    return stream.join(static, key, how)
 
-
-def sold_lines_with_landing(
-    contributions: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+def daily_revenue(
+    lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Sold fact rows as contributions, with whether each counts and when its day closes."""
-    typed = contributions.where(F.col("item_id").isNotNull()).select(
-        "order_id",
-        "product_id",
-        (strict_int("quantity", "quantity") * F.col("unit_price")).alias("line_total"),
-        "first_landed",
-        "sign",
-    )
-    heads = orders.where(
-        F.col("status").isNotNull() & (F.col("status") != F.lit("cancelled"))
-    ).select("order_id", "order_date", "customer_id")
-    rows = _join_static(typed, heads, "order_id")
-    rows = _join_static(rows, customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    rows = _join_static(rows, products.select("product_id").distinct(), "product_id", "left_semi")
-    closing = F.date_add("order_date", CLOSE_AFTER_DAYS)
-    return rows.where(F.col("order_date").isNotNull()).select(
-        "order_date",
-        "line_total",
-        "sign",
-        # Counted or late is decided on the landing wall-clock alone.
-        (F.col("first_landed") < closing.cast("timestamp_ntz")).alias("counted"),
-        # Event time and closing time for the watermark, both read in the session zone.
-        F.col("first_landed").cast("timestamp").alias("event_time"),
-        F.unix_millis(closing.cast("timestamp")).alias("close_ms"),
-    )
-
-
-def _per_day(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (day,) = key
-    if state.hasTimedOut:
-        revenue, counted, late = state.get
-        state.remove()
-        yield pd.DataFrame(
-            [("closed", day, revenue, counted, late)],
-            columns=["kind", "order_date", "revenue", "counted_lines", "late_lines"],
-        )
-        return
-    d_rev, d_counted, d_late = Decimal("0.00"), 0, 0
-    close_ms = None
-    for pdf in batches:
-        close_ms = int(pdf["close_ms"].iloc[0])
-        counted = pdf["counted"].astype(bool)
-        sign = pdf["sign"].astype("int64")
-        d_counted += int(sign[counted].sum())
-        d_late += int(sign[~counted].sum())
-        for total, s in zip(pdf.loc[counted, "line_total"], sign[counted]):
-            if total is not None and not pd.isna(total):
-                d_rev += Decimal(total) * int(s)
-    yield pd.DataFrame(
-        [("delta", day, d_rev, d_counted, d_late)],
-        columns=["kind", "order_date", "revenue", "counted_lines", "late_lines"],
-    )
-    if close_ms is not None and state.getCurrentWatermarkMs() < close_ms:
-        revenue, counted, late = state.get if state.exists else (Decimal("0.00"), 0, 0)
-        state.update((revenue + d_rev, counted + d_counted, late + d_late))
-        state.setTimeoutTimestamp(close_ms)
+    """Per order day: revenue and number of counted lines, and number of late ones.
 
-
-def daily_revenue_events(sold_rows: DataFrame, allowed_disorder: str = "1 day") -> DataFrame:
-    """Per-day deltas and closing rows from a stream of sold rows with landing times.
-
-    ``allowed_disorder`` bounds how far files may arrive out of landing order: the
-    watermark trails the latest landing seen by that much, and days close only once it
-    has passed their closing time.
+    ``lines`` and ``orders`` are arrivals, ``customers`` and ``products`` typed models.
     """
-    return (
-        sold_rows.withWatermark("event_time", allowed_disorder)
-        .groupBy("order_date")
-        .applyInPandasWithState(
-            _per_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-
-
-def start_daily_revenue(
-    spark: SparkSession,
-    contributions_path: str,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    events_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    allowed_disorder: str = "1 day",
-) -> StreamingQuery:
-    """Stream the line contributions at ``contributions_path`` into daily revenue events."""
-    schema = spark.read.parquet(contributions_path).schema
-    contributions = spark.readStream.schema(schema).parquet(contributions_path)
-    events = daily_revenue_events(
-        sold_lines_with_landing(contributions, orders, customers, products), allowed_disorder
+    heads = sold(stg_orders(orders, extras=("first_landed",))).where("order_date IS NOT NULL")
+    heads = heads.select(
+        "order_id", "order_date", "customer_id", F.col("first_landed").alias("order_landed")
     )
-    writer = (
-        events.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", events_path)
-        .option("checkpointLocation", checkpoint)
+    sales = stg_order_items(lines, extras=("first_landed",)).select(
+        "order_id", "product_id", "line_total", "first_landed"
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds"
+    rows = sales.join(heads, "order_id")
+    rows = join_keyed(rows, customers.select("customer_id"), "customer_id", hot_source=orders)
+    rows = join_keyed(rows, products.select("product_id"), "product_id", hot_source=lines)
+    closing = F.date_add("order_date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+    counted = F.greatest("first_landed", "order_landed") < closing
+    revenue = F.sum(F.when(counted, F.col("line_total")))
+    return rows.groupBy("order_date").agg(
+        F.coalesce(revenue, F.lit(0)).cast("decimal(31,2)").alias("revenue"),
+        F.count_if(counted).alias("counted_lines"),
+        F.count_if(~counted).alias("late_lines"),
     )
-    return writer.start()
 
 
-def daily_revenue(events: DataFrame) -> DataFrame:
-    """Final daily figures: the sum of all deltas per order day."""
-    deltas = events.where(F.col("kind") == "delta")
-    totals = deltas.groupBy("order_date").agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(31,2)").alias("revenue"),
-        F.sum("counted_lines").cast("bigint").alias("counted_lines"),
-        F.sum("late_lines").cast("bigint").alias("late_lines"),
-    )
-    return totals.where((F.col("counted_lines") + F.col("late_lines")) > 0)
+def close_days(
+    spark: SparkSession, figures: DataFrame, read_until: dt.datetime, closed_path: str
+) -> DataFrame:
+    """Append the days closed by ``read_until`` that were not published yet.
+
+    Run it after a micro-batch, with the newest landing time up to which both exports
+    have been read. Returns all published days as they were when they closed.
+    """
+    closing = F.date_add("order_date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+    due = figures.where(closing <= F.lit(read_until).cast("timestamp_ntz"))
+    due = due.select("order_date", "revenue", "counted_lines")
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(closed_path)
+    if hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop):
+        published = spark.read.parquet(closed_path).select("order_date")
+        due = due.join(published, "order_date", "left_anti")
+    due.write.mode("append").parquet(closed_path)
+    return spark.read.parquet(closed_path)

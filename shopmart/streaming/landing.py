@@ -22,7 +22,7 @@ from shopmart.operators.landing import (
 )
 from shopmart.streaming.exports import export_stream
 
-_TYPED = {
+TYPED = {
     "orders": (typed_orders_export, ORDER_COLUMNS),
     "order_items": (typed_lines_export, LINE_COLUMNS),
 }
@@ -30,7 +30,7 @@ _TYPED = {
 
 def landed_rows(stream: DataFrame, kind: str) -> DataFrame:
     """New distinct data rows of an export stream."""
-    typer, columns = _TYPED[kind]
+    typer, columns = TYPED[kind]
     return typer(stream).select(*columns).dropDuplicates(list(columns))
 
 

@@ -1,4 +1,4 @@
-"""A tiny shop built in the test: five orders, seven lines, four customers, five products.
+"""A tiny household shop: six orders, eight lines, four customers, five products.
 
 Every name, e-mail and amount here is made up for the tests. Expected marts were worked
 out by hand from the model definitions.
@@ -26,49 +26,51 @@ PRODUCTS_SCHEMA = (
     "cost decimal(10,2)"
 )
 
-LANDED = dt.datetime(2024, 1, 20, 8, 0, 0)
+LANDED = dt.datetime(2024, 3, 12, 6, 30, 0)
 CREATED = dt.datetime(2023, 6, 1, 12, 0, 0)
 
 
 def orders_rows():
     return [
-        (1, 101, 1, "2024-01-15", "delivered", "250.00", "orders_a.csv", LANDED),
-        (2, 102, 1, "2024-01-16", "shipped", "89.99", "orders_a.csv", LANDED),
-        (3, 103, 2, "2024-01-17", "pending", "430.50", "orders_a.csv", LANDED),
-        (4, 101, 2, "2024-01-18", "delivered", "120.00", "orders_a.csv", LANDED),
-        (5, 104, 3, "2024-01-19", "cancelled", "75.00", "orders_a.csv", LANDED),
+        (71, 11, 4, "2024-03-02", "delivered", "80.50", "march_orders.csv", LANDED),
+        (72, 14, 4, "2024-03-02", "delivered", "51.00", "march_orders.csv", LANDED),
+        (73, 11, 5, "2024-03-05", "cancelled", "120.00", "march_orders.csv", LANDED),
+        (74, 13, 5, "2024-03-07", "shipped", "181.00", "march_orders.csv", LANDED),
+        (75, 12, 4, "2024-03-09", "delivered", "40.00", "march_orders.csv", LANDED),
+        (76, 12, 6, "2024-03-10", "pending", "8.50", "march_orders.csv", LANDED),
     ]
 
 
 def items_rows():
     return [
-        (1, 1, 201, 2, "75.00", "items_a.csv", LANDED),
-        (2, 1, 202, 1, "100.00", "items_a.csv", LANDED),
-        (3, 2, 203, 1, "89.99", "items_a.csv", LANDED),
-        (4, 3, 201, 3, "75.00", "items_a.csv", LANDED),
-        (5, 3, 204, 1, "205.50", "items_a.csv", LANDED),
-        (6, 4, 202, 1, "120.00", "items_a.csv", LANDED),
-        (7, 5, 205, 1, "75.00", "items_a.csv", LANDED),
+        (901, 71, 501, 1, "38.00", "march_lines.csv", LANDED),
+        (902, 71, 504, 10, "4.25", "march_lines.csv", LANDED),
+        (903, 72, 502, 2, "25.50", "march_lines.csv", LANDED),
+        (904, 73, 505, 1, "120.00", "march_lines.csv", LANDED),
+        (905, 74, 503, 3, "55.00", "march_lines.csv", LANDED),
+        (906, 74, 504, 4, "4.00", "march_lines.csv", LANDED),
+        (907, 75, 501, 1, "40.00", "march_lines.csv", LANDED),
+        (908, 76, 504, 2, "4.25", "march_lines.csv", LANDED),
     ]
 
 
 def customers_rows():
     return [
-        (101, "Alice", "Martin", "alice@example.com", "France", "retail", CREATED),
-        (102, "Bob", "Dupont", "bob@example.com", "Belgique", "retail", CREATED),
-        (103, "Claire", "Leroy", "claire@example.com", "France", "vip", CREATED),
-        (104, "David", "Bernard", "david@example.com", "Suisse", "enterprise", CREATED),
+        (11, "Noor", "Haddad", "noor@example.org", "Norway", "vip", CREATED),
+        (12, "Jonas", "Lind", "jonas@example.org", "Sweden", "retail", CREATED),
+        (13, "Priya", "Nair", "priya@example.org", "Norway", "enterprise", CREATED),
+        (14, "Tomás", "Ruiz", "tomas@example.org", "Chile", "retail", CREATED),
     ]
 
 
 def products_rows():
     d = Decimal
     return [
-        (201, "T-shirt coton", "Vêtements", d("75.00"), 200, d("30.00")),
-        (202, "Jean slim", "Vêtements", d("100.00"), 150, d("40.00")),
-        (203, "Casquette", "Accessoires", d("89.99"), 80, d("20.00")),
-        (204, "Veste cuir", "Vêtements", d("205.50"), 40, d("90.00")),
-        (205, "Ceinture", "Accessoires", d("75.00"), 120, d("25.00")),
+        (501, "Kettle", "Kitchen", d("40.00"), 35, d("18.20")),
+        (502, "Teapot", "Kitchen", d("25.50"), 12, d("9.00")),
+        (503, "Desk lamp", "Lighting", d("60.00"), 20, d("31.75")),
+        (504, "Candle", "Lighting", d("4.25"), 900, d("0.80")),
+        (505, "Wool rug", "Floor", d("120.00"), 3, d("66.00")),
     ]
 
 

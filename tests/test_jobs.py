@@ -20,27 +20,30 @@ def test_golden_marts_and_kpis(spark, scratch_dir):
     folder = fixture.write_tables(spark, f"{scratch_dir}/src", fixture.raw_tables(spark))
     fact = models.orders_enriched(spark, folder)
     assert sorted(r.line_total for r in fact.collect()) == sorted(
-        Decimal(x) for x in ["150.00", "100.00", "89.99", "225.00", "205.50", "120.00", "75.00"]
+        Decimal(x)
+        for x in ["38.00", "42.50", "51.00", "120.00", "165.00", "16.00", "40.00", "8.50"]
     )
     cust = {r.customer_id: r for r in models.mart_revenue_by_customer(spark, folder).collect()}
-    assert set(cust) == {101, 102, 103}
-    assert cust[101].customer_name == "Alice Martin"
-    assert cust[101].total_orders == 2 and cust[101].total_revenue == Decimal("370.00")
-    assert cust[101].avg_order_value == pytest.approx(370 / 3)
-    assert cust[103].total_revenue == Decimal("430.50") and cust[103].avg_order_value == 215.25
+    assert set(cust) == {11, 12, 13, 14}
+    assert cust[11].customer_name == "Noor Haddad"
+    assert cust[11].total_orders == 1 and cust[11].total_revenue == Decimal("80.50")
+    assert cust[12].total_orders == 2 and cust[12].total_revenue == Decimal("48.50")
+    assert cust[12].avg_order_value == 24.25 and cust[13].avg_order_value == 90.5
     cat = {r.category: r for r in models.mart_revenue_by_category(spark, folder).collect()}
-    assert (cat["Vêtements"].total_orders, cat["Vêtements"].units_sold) == (3, 8)
-    assert cat["Vêtements"].total_revenue == Decimal("800.50")
-    assert (cat["Accessoires"].total_orders, cat["Accessoires"].total_revenue) == (1, Decimal("89.99"))
+    assert set(cat) == {"Kitchen", "Lighting"}
+    assert (cat["Kitchen"].total_orders, cat["Kitchen"].units_sold) == (3, 4)
+    assert cat["Kitchen"].total_revenue == Decimal("129.00")
+    assert (cat["Lighting"].total_orders, cat["Lighting"].units_sold) == (3, 19)
+    assert cat["Lighting"].total_revenue == Decimal("232.00")
     status = [tuple(r)[1:] for r in models.report_status(spark, folder).orderBy("position").collect()]
     assert status == [
-        ("delivered", 2, Decimal("370.00")),
-        ("cancelled", 1, Decimal("75.00")),
-        ("pending", 1, Decimal("430.50")),
-        ("shipped", 1, Decimal("89.99")),
+        ("delivered", 3, Decimal("171.50")),
+        ("cancelled", 1, Decimal("120.00")),
+        ("pending", 1, Decimal("8.50")),
+        ("shipped", 1, Decimal("181.00")),
     ]
     kpi = models.kpi_headline(spark, folder).first()
-    assert (kpi.total_revenue, kpi.total_orders, kpi.total_customers) == (Decimal("890.49"), 5, 3)
+    assert (kpi.total_revenue, kpi.total_orders, kpi.total_customers) == (Decimal("361.00"), 6, 4)
 
 
 def test_gated_run_passes_clean_data(spark, scratch_dir):
@@ -52,7 +55,7 @@ def test_gated_run_passes_clean_data(spark, scratch_dir):
     assert {s: len(v) for s, v in steps.items()} == {1: 13, 3: 19, 4: 2, 6: 36, 7: 14}
     assert all(r.outcome == "pass" for r in results)
     counts = {r.model_name: r.row_count for r in jobs.transform(wh).collect()}
-    assert counts["orders_enriched"] == 7 and counts["mart_revenue_by_customer"] == 3
+    assert counts["orders_enriched"] == 8 and counts["mart_revenue_by_customer"] == 4
 
 
 def _stops_at(spark, scratch_dir, **changed):
@@ -77,7 +80,7 @@ def test_repeated_customer_row_stops_at_source_gate(spark, scratch_dir):
 
 def test_two_orders_with_one_id_stop_at_landing_gate(spark, scratch_dir):
     rows = fixture.orders_rows()
-    clash = (1, 102, 1, "2024-01-15", "shipped", "10.00", "orders_b.csv", fixture.LANDED)
+    clash = (71, 12, 4, "2024-03-02", "shipped", "10.00", "resent.csv", fixture.LANDED)
     stop = _stops_at(spark, scratch_dir, orders=rows + [clash])
     assert stop.step == 3
     assert {r["check_name"] for r in stop.failed} == {"duplicate_count(order_id) = 0"}
@@ -99,7 +102,7 @@ def test_null_email_stops_at_source_gate(spark, scratch_dir):
 
 def test_emails_differing_in_case_stop_at_model_tests(spark, scratch_dir):
     rows = fixture.customers_rows()
-    rows[1] = rows[1][:3] + ("Alice@Example.com",) + rows[1][4:]
+    rows[1] = rows[1][:3] + ("Noor@Example.org",) + rows[1][4:]
     stop = _stops_at(spark, scratch_dir, customers=rows)
     assert stop.step == 6
     assert {(r["table_name"], r["check_name"]) for r in stop.failed} == {
@@ -151,5 +154,5 @@ def test_load_preview_shows_rows_of_every_landed_table(spark, scratch_dir):
     assert set(previews) == {"orders", "order_items", "customers", "products"}
     assert all(0 < len(rows) <= 5 for rows in previews.values())
     assert {r.table_name: r.row_count for r in counts.collect()} == {
-        "orders": 5, "order_items": 7, "customers": 4, "products": 5,
+        "orders": 6, "order_items": 8, "customers": 4, "products": 5,
     }

@@ -18,21 +18,25 @@ def _sorted(df):
 def test_salted_fact_equals_broadcast_fact(spark, odd_dir):
     t = models.typed_from_sources(spark, odd_dir)
     plain = orders_enriched(t.orders, t.items, t.customers, t.products)
-    # No side may be broadcast, and any key with more than 50 rows is hot.
+    # No side may be broadcast, and many keys hold more than a ninetieth of the rows.
     salted = orders_enriched(
         t.orders, t.items, t.customers, t.products,
-        broadcast_rows=0, hot_key_rows=50, salt_buckets=7,
+        broadcast_rows=0, partitions=90,
     )
     assert _sorted(salted) == _sorted(plain)
 
 
-def test_hot_keys_are_found_and_bounded(spark):
-    big = spark.range(0, 10_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k")
+def test_the_dominant_key_is_hot_beside_many_heavy_ones(spark):
+    big = spark.range(0, 30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 5_000).alias("k")
+    )
+    hot = {r[0]: r[1] for r in joins.hot_keys(big, "k", 12).collect()}
+    assert hot == {-1: 4}
+    keyed = big.distinct().withColumn("name", F.col("k") * 2)
+    got = joins.join_keyed(big, keyed, "k", broadcast_rows=0, partitions=12)
+    assert _sorted(got.groupBy("k", "name").count()) == _sorted(
+        big.join(keyed, "k").groupBy("k", "name").count()
     )
-    assert joins.hot_keys(big, "k", 100, 10) == [7]
-    many = spark.range(0, 10_000).select((F.col("id") % 20).alias("k"))
-    assert joins.hot_keys(many, "k", 100, 10) is None
 
 
 def test_salted_left_join_keeps_unmatched_rows(spark):
@@ -40,7 +44,7 @@ def test_salted_left_join_keeps_unmatched_rows(spark):
         [(1, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e"), (3, "f")], "k long, v string"
     )
     keyed = spark.createDataFrame([(1, "one"), (2, "two")], "k long, name string")
-    got = joins.salted_join(big, keyed, "k", [1], salt_buckets=4, how="left")
+    got = joins.salted_join(big, keyed, "k", joins.hot_keys(big, "k", 3), how="left")
     assert _sorted(got) == _sorted(big.join(keyed, "k", "left"))
 
 
