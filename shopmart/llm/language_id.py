@@ -205,9 +205,16 @@ def training_texts(
     """A bounded sample: (lang, stretch of text), the same for the same rows."""
     order = F.xxhash64("doc_id")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))
+    labelled = documents.where(
+        training & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
+    ).select("doc_id", "lang", order.alias("order"))
+    # Hashes are spread evenly, so this part of them holds enough rows of each language,
+    # and hardly more than that are ranked however large the table is.
+    share = F.least(F.lit(1.0), F.lit(4.0 * per_language) / F.col("texts"))
+    texts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     chosen = (
-        documents.where(training & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", "lang", order.alias("order"))
+        labelled.join(texts, "lang")
+        .where(F.col("order") / 2.0**64 + 0.5 <= share)
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_language)
         .select("doc_id", "lang")

@@ -160,6 +160,8 @@ def _repeated_anchors(texts: GroupedData, groups: int) -> DataFrame:
 
     def list_anchors(table: pa.Table) -> pa.Table:
         key, text, *_ = _strips(table.column("text"))
+        if not len(key):
+            return listed.empty_table()
         order = np.argsort(key, kind="stable")
         key, text = key[order], text[order]
         first = np.flatnonzero(np.diff(key, prepend=-1))
