@@ -249,8 +249,16 @@ def near_duplicates(
         .agg(F.min("set").alias("hub"), F.count("*").alias("sets"))
         .where("sets > 1")
     )
+    # A set is tied to the smallest of its bands' hubs, and that hub to the others. Sets of
+    # one group share their hubs, so few links are left beside one per set.
+    tied = (
+        in_bands.join(hubs, "band")
+        .groupBy("set")
+        .agg(F.min("hub").alias("nearest"), F.collect_set("hub").alias("hubs"))
+    )
+    between_hubs = tied.select("nearest", F.explode("hubs").alias("other")).distinct()
     possible = components(
-        in_bands.join(hubs, "band").select(F.col("set").alias("a"), F.col("hub").alias("b"))
+        tied.select(F.col("set").alias("a"), F.col("nearest").alias("b")).union(between_hubs)
     )
     grouped = possible.join(classes, F.col("node") == F.col("set")).select(
         "set", "label", "first_doc", "members", "size"
