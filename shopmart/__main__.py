@@ -44,8 +44,11 @@ def main(argv: list[str]) -> int:
 
     spark = SparkSession.builder.appName(f"shopmart {argv[0]}").getOrCreate()
     rows = int(argv[2]) if len(argv) > 2 else 20
-    plans[argv[0]](spark, argv[1]).show(rows, truncate=False)
-    return 0
+    result = plans[argv[0]](spark, argv[1])
+    result.show(rows, truncate=False)
+    # Checks report failures as rows; a scheduler needs the exit status.
+    failed = "outcome" in result.columns and not result.where("outcome = 'fail'").isEmpty()
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

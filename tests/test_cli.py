@@ -17,3 +17,8 @@ def test_list_and_bad_arguments(capsys):
     assert "kpi_headline" in capsys.readouterr().out
     assert main(["no_such_plan", "/nowhere"]) == 2
     assert main(["kpi_headline"]) == 2
+
+
+def test_a_failed_check_gives_a_failed_exit(spark, odd_dir, capsys):
+    assert main(["suite_sources", odd_dir]) == 1
+    assert main(["suite_post_load", odd_dir]) == 0
