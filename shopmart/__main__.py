@@ -2,7 +2,8 @@
 
 ``<plan>`` is the name of a function in ``shopmart.plans`` (for example
 ``mart_revenue_by_customer`` or ``suite_staging``); ``python -m shopmart list`` prints
-them all. The result is shown, up to ``rows`` rows (default 20).
+them all. The result is shown, up to ``rows`` rows (default 20). The exit status is 1 when
+the result reports a failed check.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 import inspect
 import sys
 
-from shopmart.plans import analytics, checks, generation, jobs, models, sinks, updates
+from shopmart.plans import analytics, checks, generation, history, jobs, models, sinks, updates
 
-MODULES = (models, checks, analytics, jobs, updates, generation, sinks)
+MODULES = (models, checks, analytics, jobs, updates, generation, sinks, history)
 
 
 def available_plans() -> dict:
