@@ -30,10 +30,11 @@ from shopmart.plans.models import (
     LANDED_SQL,
     MARTS,
     MARTS_SQL,
+    Typed,
     build_marts,
     fact_from_typed,
-    typed_models,
 )
+from shopmart.plans.views import MODEL_VIEWS, publish_models
 from shopmart.sources.csv import read_csv_text
 from shopmart.sources.jdbc import read_table
 from shopmart.sources.tables import read_sources
@@ -42,6 +43,7 @@ from shopmart.sources.warehouse import ANALYTICS, LANDING, Warehouse
 log = logging.getLogger(__name__)
 
 LANDED_TABLES = ("orders", "order_items", "customers", "products")
+TYPED_VIEWS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products")
 AUDIT = "audit"
 
 GATE_SCHEMA = "step int, table_name string, check_name string, value double, outcome string"
@@ -183,33 +185,40 @@ def load_preview(warehouse: Warehouse, rows: int = 5, show: Preview = _log_previ
 
 def transform(warehouse: Warehouse) -> DataFrame:
     """Publish typed views and the fact, store the three marts; return model row counts."""
-    spark = warehouse.spark
-    t = typed_models(landed_tables(warehouse))
-    views = {
-        "stg_orders": t.orders,
-        "stg_order_items": t.items,
-        "stg_customers": t.customers,
-        "stg_products": t.products,
-    }
-    for name, df in views.items():
-        warehouse.publish_view(df, name)
-    fact = fact_from_typed(t).persist()
+    landed_tables(warehouse)
+    views = publish_models(warehouse)
+    typed = Typed(*[views[name] for name in TYPED_VIEWS])
+    fact = fact_from_typed(typed).persist()
     try:
-        warehouse.publish_view(fact, "orders_enriched")
         marts = build_marts(warehouse, fact, MARTS)
-        counts = {name: df.count() for name, df in views.items()}
+        counts = {name: views[name].count() for name in TYPED_VIEWS}
         counts["orders_enriched"] = fact.count()
         counts.update({name: df.count() for name, df in marts.items()})
     finally:
         fact.unpersist()
-    return spark.createDataFrame(list(counts.items()), "model_name string, row_count bigint")
+    return warehouse.spark.createDataFrame(
+        list(counts.items()), "model_name string, row_count bigint"
+    )
+
+
+def published_models(warehouse: Warehouse) -> DataFrame:
+    """Rows found now under the name of each published view and stored mart, with its kind."""
+    kinds = {name: ("view", "models") for name in MODEL_VIEWS}
+    kinds |= {name: ("table", ANALYTICS) for name in MARTS}
+    found = [
+        (name, kind, warehouse.table(schema, name).count())
+        for name, (kind, schema) in kinds.items()
+    ]
+    return warehouse.spark.createDataFrame(
+        found, "model_name string, kind string, row_count bigint"
+    )
 
 
 class JobStopped(RuntimeError):
     """A gate of the gated run failed; ``results`` holds the rows of every gate that ran."""
 
     def __init__(self, step: int, results: DataFrame, failed: list):
-        names = "; ".join(f"{r['table_name']}: {r['check_name']}" for r in failed[:10])
+        names = "; ".join(f"{r['table_name']}: {r['check_name']}" for r in failed)
         super().__init__(
             f"step {step} ({STEP_NAMES[step]}) failed {len(failed)} check(s): {names}"
         )

@@ -4,7 +4,8 @@ Schemas follow the layers of the job:
 
 - ``staging``: landed copies of the sources, untyped beyond parsing (``orders``,
   ``order_items``, ``customers``, ``products``).
-- ``stg_*`` and ``orders_enriched``: typed models and the fact, published as views.
+- ``models``: typed models (``stg_*``) and the fact (``orders_enriched``), published as
+  views that always show the current landed tables.
 - ``analytics``: stored marts.
 
 A stored table is replaced by writing the new content to a fresh version folder and
@@ -42,21 +43,22 @@ class Warehouse:
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self.namespace = namespace
 
-    def _schema(self, schema: str) -> str:
+    def schema(self, schema: str) -> str:
+        """The catalog name of a schema of this warehouse."""
         return f"{self.namespace}_{schema}" if self.namespace else schema
 
     def _qualified(self, schema: str, name: str) -> str:
-        return f"`{self._schema(schema)}`.`{name}`"
+        return f"`{self.schema(schema)}`.`{name}`"
 
     def _ensure_schema(self, schema: str) -> None:
-        db = self._schema(schema)
+        db = self.schema(schema)
         if not self.spark.catalog.databaseExists(db):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
 
     def save(self, df: DataFrame, schema: str, name: str) -> DataFrame:
         """Store ``df`` as ``schema.name``, replacing any earlier version; return the stored table."""
         self._ensure_schema(schema)
-        db = self._schema(schema)
+        db = self.schema(schema)
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{db}.db/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
@@ -72,24 +74,25 @@ class Warehouse:
         return self.table(schema, name)
 
     def exists(self, schema: str, name: str) -> bool:
-        db = self._schema(schema)
+        db = self.schema(schema)
         return self.spark.catalog.databaseExists(db) and self.spark.catalog.tableExists(
             f"{db}.{name}"
         )
 
     def table(self, schema: str, name: str) -> DataFrame:
-        return self.spark.table(f"{self._schema(schema)}.{name}")
+        return self.spark.table(f"{self.schema(schema)}.{name}")
 
     def require(self, schema: str, names) -> None:
         """Stop with a message unless every named table of ``schema`` exists."""
-        db = self._schema(schema)
+        db = self.schema(schema)
         if not self.spark.catalog.databaseExists(db):
             raise MartsNotBuilt(f"schema '{db}' does not exist: build the marts first")
         missing = [n for n in names if not self.spark.catalog.tableExists(f"{db}.{n}")]
         if missing:
             raise MartsNotBuilt(f"missing in '{db}': {', '.join(missing)}: build the marts first")
 
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose ``df`` under ``name`` for SQL users of this session."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def publish_view(self, schema: str, name: str, query: str) -> DataFrame:
+        """Store ``query`` as the view ``schema.name``, which any session can read by name."""
+        self._ensure_schema(schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(schema, name)} AS {query}")
+        return self.table(schema, name)
