@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators import analytics, diagnostics, marts, staging
+from shopmart.operators import analytics, baskets, diagnostics, marts, staging
 from shopmart.operators.fact import orders_enriched as orders_enriched_fact
+from shopmart.operators.fact import sold
 from shopmart.plans.models import (
     FACT_SQL,
     LANDED_SQL,
@@ -64,6 +65,11 @@ def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.basket_size_histogram(_fact(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products sold in the same orders, and how much more often than by chance."""
+    return baskets.bought_together(sold(_fact(spark, source_dir)))
+
+
 def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold against units in stock, per product."""
     t = _typed(spark, source_dir)
@@ -226,6 +232,16 @@ BASKET_SIZE_HISTOGRAM_SQL = f"""WITH {FACT_SQL}, b AS (
   FROM orders_enriched GROUP BY order_id)
 SELECT n_lines, COUNT(*) AS n_orders, SUM(revenue) AS revenue FROM b GROUP BY n_lines"""
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {FACT_SQL},
+b AS (SELECT DISTINCT order_id, product_id FROM sold),
+n AS (SELECT product_id, COUNT(*) AS orders FROM b GROUP BY product_id),
+t AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, na.orders AS orders_a, nb.orders AS orders_b,
+       CAST(orders_together * (SELECT COUNT(DISTINCT order_id) FROM b) AS DOUBLE)
+         / (na.orders * nb.orders) AS lift
+FROM t JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b"""
+
 STOCK_COVER_SQL = f"""WITH {FACT_SQL}, u AS (
   SELECT product_id, SUM(quantity) AS units FROM sold GROUP BY product_id)
 SELECT p.product_id, p.product_name, p.stock, COALESCE(u.units, 0) AS units_sold,
