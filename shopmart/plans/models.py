@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmart.operators import landing, marts, reports, staging
 from shopmart.operators.fact import orders_enriched as build_fact
 from shopmart.sources.tables import read_source
-from shopmart.sources.warehouse import ANALYTICS, Warehouse
+from shopmart.sources.warehouse import ANALYTICS, LANDING, Warehouse
 
 
 @dataclass(frozen=True)
@@ -65,24 +65,28 @@ def fact_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 # Landing -------------------------------------------------------------------------
 
 
+def _land(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return Warehouse(spark).save(landed_frames(spark, source_dir)[name], LANDING, name)
+
+
 def land_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed order headers: all export files, amounts parsed, exact repeats removed."""
-    return landing.land_orders(read_source(spark, source_dir, "shop_orders"))
+    """Order headers landed as staging.orders: amounts parsed, exact repeats removed."""
+    return _land(spark, source_dir, "orders")
 
 
 def land_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed order lines: all export files, prices parsed, exact repeats removed."""
-    return landing.land_order_items(read_source(spark, source_dir, "order_items"))
+    """Order lines landed as staging.order_items: prices parsed, exact repeats removed."""
+    return _land(spark, source_dir, "order_items")
 
 
 def land_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed customers: the extract without exact repeats."""
-    return landing.land_customers(read_source(spark, source_dir, "customers"))
+    """Customers landed as staging.customers: the extract without exact repeats."""
+    return _land(spark, source_dir, "customers")
 
 
 def land_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed products: the extract without exact repeats."""
-    return landing.land_products(read_source(spark, source_dir, "products"))
+    """Products landed as staging.products: the extract without exact repeats."""
+    return _land(spark, source_dir, "products")
 
 
 # Typed models and fact -----------------------------------------------------------

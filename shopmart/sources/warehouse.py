@@ -62,6 +62,12 @@ class Warehouse:
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{db}.db/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
+        return self.point(schema, name, path)
+
+    def point(self, schema: str, name: str, path: str) -> DataFrame:
+        """Make ``schema.name`` the table stored in the Parquet folder ``path``; return it."""
+        self._ensure_schema(schema)
+        db = self.schema(schema)
         if self.exists(schema, name):
             stored = self.spark.read.parquet(path).dtypes
             if self.table(schema, name).dtypes == stored:
@@ -73,6 +79,14 @@ class Warehouse:
         self.spark.catalog.createTable(f"{db}.{name}", path=path, source="parquet")
         return self.table(schema, name)
 
+    def append(self, df: DataFrame, schema: str, name: str) -> DataFrame:
+        """Add the rows of ``df`` to ``schema.name``, storing it first if it is missing."""
+        if not self.exists(schema, name):
+            return self.save(df, schema, name)
+        columns = self.table(schema, name).columns
+        df.select(*columns).write.insertInto(f"{self.schema(schema)}.{name}")
+        return self.table(schema, name)
+
     def exists(self, schema: str, name: str) -> bool:
         db = self.schema(schema)
         return self.spark.catalog.databaseExists(db) and self.spark.catalog.tableExists(

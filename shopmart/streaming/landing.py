@@ -20,6 +20,7 @@ from shopmart.operators.landing import (
     typed_lines_export,
     typed_orders_export,
 )
+from shopmart.sources.warehouse import LANDING, Warehouse
 from shopmart.streaming.exports import export_stream
 
 TYPED = {
@@ -66,3 +67,13 @@ def start_landing(
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
     """The landed table as committed by the stream."""
     return spark.read.parquet(landed_path)
+
+
+def publish_landed(warehouse: Warehouse, kind: str, landed_path: str) -> DataFrame:
+    """Make the folder a stream lands in the warehouse's landed table of ``kind``.
+
+    Batch jobs and published views then read what the stream has committed. Call it once
+    the stream has landed its first rows, and again to see later ones in a session that
+    has read the table before.
+    """
+    return warehouse.point(LANDING, kind, landed_path)

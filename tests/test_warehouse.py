@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shopmart.plans import models
 from shopmart.sources.warehouse import Warehouse
 
 
@@ -29,3 +30,10 @@ def test_namespaces_keep_warehouses_apart(spark, scratch_dir):
     b = Warehouse(spark, f"{scratch_dir}/b", namespace="ns_b")
     a.save(spark.range(1), "analytics", "m")
     assert a.exists("analytics", "m") and not b.exists("analytics", "m")
+
+
+def test_landing_plans_replace_the_landed_tables(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        for name in ("orders", "order_items", "customers", "products"):
+            landed = getattr(models, f"land_{name}")(spark, folder)
+            assert Warehouse(spark).table("staging", name).count() == landed.count() > 0
