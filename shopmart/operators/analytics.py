@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.text import trim_spaces
 from shopmart.operators.fact import sold
-from shopmart.operators.joins import join_keyed
 from shopmart.operators.ordering import with_position
+from shopmart.session import checkpoint_dir
 
 TOP_K_SALTS = 16
 
 
+def _stored(aggregate: DataFrame) -> DataFrame:
+    """A small aggregate that is read more than once, computed once."""
+    checkpoint_dir(aggregate.sparkSession)
+    return aggregate.checkpoint()
+
+
 def revenue_by_country(fact: DataFrame) -> DataFrame:
     return (
         sold(fact)
@@ -90,6 +96,7 @@ def top_products_per_category(fact: DataFrame, k: int = 5, salts: int = TOP_K_SA
 
 def category_revenue_share(by_category: DataFrame) -> DataFrame:
     """Each category's share of the total of non-NULL category revenues."""
+    by_category = _stored(by_category)
     total = by_category.agg(F.sum("total_revenue")).first()[0]
     denominator = F.lit(float(total) if total is not None else None).cast("double")
     return by_category.select(
@@ -107,7 +114,7 @@ def running_revenue_by_day(fact: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum("line_total"), F.lit(0).cast("decimal(31,2)")).alias("day_revenue"))
     )
     ranked = with_position(
-        daily,
+        _stored(daily),
         [F.col("order_date").asc()],
         position="__pos",
         running_sum=("day_revenue", "cumulative_revenue"),
@@ -170,13 +177,13 @@ def monthly_cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
-def price_deviation_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Sold lines charged below, at or above the product's list price, per category."""
-    listed = products.select("product_id", F.col("unit_price").alias("list_price"))
-    rows = join_keyed(sold(fact).select("category", "product_id", "unit_price"), listed, "product_id")
+def price_deviation_by_category(fact_with_list_price: DataFrame) -> DataFrame:
+    """Sold lines charged below, at or above the product's list price, per category.
+
+    The fact must carry ``list_price`` (``orders_enriched(..., product_extras=...)``)."""
     price, lst = F.col("unit_price"), F.col("list_price")
     known = price.isNotNull() & lst.isNotNull()
-    return rows.groupBy("category").agg(
+    return sold(fact_with_list_price).groupBy("category").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(known & (price < lst)).alias("below"),
         F.count_if(known & (price == lst)).alias("equal"),
@@ -227,24 +234,17 @@ def approx_line_value_quantiles(fact: DataFrame) -> DataFrame:
 # Figures using attributes the typed models do not carry ----------------------------
 
 
-def margin_by_category(fact: DataFrame, landed_products: DataFrame) -> DataFrame:
+def margin_by_category(fact_with_cost: DataFrame) -> DataFrame:
     """Per category, over sold lines: revenue, cost of goods at the product's purchase
     cost, and the margin between them.
 
     ``cost_of_goods`` and ``margin`` cover the lines whose quantity, line total and cost
     are all known; ``lines_without_cost`` counts the others, so a margin is never
-    silently computed over part of the revenue.
+    silently computed over part of the revenue. The fact must carry the product's ``cost``.
     """
-    costs = landed_products.where(F.col("product_id").isNotNull()).select(
-        F.col("product_id").cast("bigint").alias("product_id"),
-        F.col("cost").cast("decimal(10,2)").alias("cost"),
-    )
-    rows = join_keyed(
-        sold(fact).select("category", "product_id", "quantity", "line_total"), costs, "product_id"
-    )
     known = F.col("quantity").isNotNull() & F.col("line_total").isNotNull() & F.col("cost").isNotNull()
-    goods = F.col("quantity") * F.col("cost")
-    return rows.groupBy("category").agg(
+    goods = F.col("quantity") * F.col("cost").cast("decimal(10,2)")
+    return sold(fact_with_cost).groupBy("category").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("line_total").alias("revenue"),
         F.sum(F.when(known, goods)).alias("cost_of_goods"),
@@ -253,17 +253,10 @@ def margin_by_category(fact: DataFrame, landed_products: DataFrame) -> DataFrame
     )
 
 
-def revenue_by_segment(fact: DataFrame, landed_customers: DataFrame) -> DataFrame:
+def revenue_by_segment(fact_with_segment: DataFrame) -> DataFrame:
     """Per customer segment (trimmed, as typed; NULL one group), over sold lines: distinct
-    orders, distinct customers and revenue."""
-    segments = landed_customers.where(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        trim_spaces("segment").alias("segment"),
-    )
-    rows = join_keyed(
-        sold(fact).select("customer_id", "order_id", "line_total"), segments, "customer_id"
-    )
-    return rows.groupBy("segment").agg(
+    orders, distinct customers and revenue. The fact must carry the customer's ``segment``."""
+    return sold(fact_with_segment).groupBy(trim_spaces("segment").alias("segment")).agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.countDistinct("customer_id").alias("total_customers"),
         F.sum("line_total").alias("total_revenue"),

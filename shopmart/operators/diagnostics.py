@@ -17,33 +17,40 @@ from shopmart.operators.landing import ORDER_COLUMNS, typed_orders_export
 
 
 def orphan_lines(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    raw: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Typed lines that the fact drops, with the first reason that applies:
-    'no_order', 'no_customer' or 'no_product'."""
-    order_keys = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    orders_with_buyer = (
+    'no_order', 'no_customer' or 'no_product'.
+
+    ``raw`` may give the raw tables the models were typed from, which are cheaper to count
+    when choosing how to join.
+    """
+    raw = raw or {}
+    buyers = customers.select("customer_id").distinct().withColumn("__has_buyer", F.lit(True))
+    goods = products.select("product_id").distinct().withColumn("__has_product", F.lit(True))
+    heads = orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
+    # One row per order: whether any of its versions has a known customer.
+    known = (
         join_keyed(
-            orders.select("order_id", "customer_id"),
-            customers.select("customer_id").distinct(),
-            "customer_id",
-            "left_semi",
+            heads, buyers, "customer_id", "left",
+            hot_source=raw.get("shop_orders"), bound_source=raw.get("customers"),
         )
-        .select("order_id")
-        .distinct()
+        .groupBy("order_id")
+        .agg(F.max(F.coalesce("__has_buyer", F.lit(False))).alias("__has_buyer"))
     )
-    product_keys = products.select("product_id").distinct()
     flagged = items.select("item_id", "order_id", "product_id")
-    flagged = join_keyed(flagged, order_keys.withColumn("__has_order", F.lit(True)), "order_id", "left")
-    flagged = join_keyed(
-        flagged, orders_with_buyer.withColumn("__has_buyer", F.lit(True)), "order_id", "left"
-    )
-    flagged = join_keyed(
-        flagged, product_keys.withColumn("__has_product", F.lit(True)), "product_id", "left"
-    )
+    for keyed, key, table in ((known, "order_id", "shop_orders"), (goods, "product_id", "products")):
+        flagged = join_keyed(
+            flagged, keyed, key, "left",
+            hot_source=raw.get("order_items"), bound_source=raw.get(table),
+        )
     reason = (
-        F.when(F.col("__has_order").isNull(), F.lit("no_order"))
-        .when(F.col("__has_buyer").isNull(), F.lit("no_customer"))
+        F.when(F.col("__has_buyer").isNull(), F.lit("no_order"))
+        .when(~F.col("__has_buyer"), F.lit("no_customer"))
         .when(F.col("__has_product").isNull(), F.lit("no_product"))
     )
     return flagged.select("item_id", "order_id", "product_id", reason.alias("reason")).where(

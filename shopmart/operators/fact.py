@@ -49,15 +49,17 @@ def orders_enriched(
     products: DataFrame,
     row_bounds: dict[str, DataFrame] | None = None,
     order_extras: tuple[str, ...] = (),
+    customer_extras: tuple[str, ...] = (),
+    product_extras: tuple[str, ...] = (),
     **join_options,
 ) -> DataFrame:
     """Build the fact from the four typed models (``stg_*``).
 
     ``row_bounds`` may give the raw tables the models were typed from, which are cheaper
     to count: ``customers`` and ``products`` when proving a side small enough to
-    broadcast, ``shop_orders`` and ``order_items`` when looking for hot keys. ``order_extras`` names further columns
-    of ``orders`` to carry after the standard ones, taken from the same order version
-    each line is paired with.
+    broadcast, ``shop_orders`` and ``order_items`` when looking for hot keys. The extras
+    name further columns of ``orders``, ``customers`` and ``products`` to carry after the
+    standard ones; those of an order come from the version each line is paired with.
     """
     bounds = row_bounds or {}
     lines = items.select(
@@ -65,9 +67,10 @@ def orders_enriched(
     )
     heads = orders.select("order_id", "order_date", "status", "customer_id", *order_extras)
     buyers = customers.select(
-        "customer_id", full_name("first_name", "last_name").alias("customer_name"), "country"
+        "customer_id", full_name("first_name", "last_name").alias("customer_name"), "country",
+        *customer_extras,
     )
-    goods = products.select("product_id", "product_name", "category")
+    goods = products.select("product_id", "product_name", "category", *product_extras)
 
     fact = lines.join(heads, "order_id")
     # Hot keys are counted on one column of the raw exports where these are given.
@@ -79,7 +82,7 @@ def orders_enriched(
         fact, goods, "product_id", hot_source=bounds.get("order_items", lines),
         bound_source=bounds.get("products"), **join_options,
     )
-    return fact.select(*FACT_COLUMNS, *order_extras)
+    return fact.select(*FACT_COLUMNS, *order_extras, *customer_extras, *product_extras)
 
 
 def sold(fact: DataFrame) -> DataFrame:

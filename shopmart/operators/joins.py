@@ -44,10 +44,13 @@ def salted_join(
     ``hot`` comes from :func:`hot_keys`, which bounds its size, so it is broadcast.
     """
     salts = F.coalesce(_SALTS, F.lit(1))
+    # Rows without a key match nothing, so they may go to any partition.
+    spread = F.lit(int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = F.when(F.col(key).isNull(), spread).otherwise(salts)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (
         big.join(F.broadcast(hot), key, "left")
-        .withColumn(_SALT, F.pmod(row_hash, salts).cast("int"))
+        .withColumn(_SALT, F.pmod(row_hash, spread).cast("int"))
         .drop(_SALTS)
     )
     keyed_salted = (

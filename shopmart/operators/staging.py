@@ -51,23 +51,31 @@ def stg_order_items(landed_items: DataFrame, extras: tuple[str, ...] = ()) -> Da
     )
 
 
-def stg_customers(landed_customers: DataFrame) -> DataFrame:
-    """Typed customers: trimmed names and country, trimmed lower-case e-mail."""
+def stg_customers(landed_customers: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
+    """Typed customers: trimmed names and country, trimmed lower-case e-mail.
+
+    ``extras`` names landed columns to keep unchanged after the standard ones.
+    """
     return landed_customers.where(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
         trim_spaces("first_name").alias("first_name"),
         trim_spaces("last_name").alias("last_name"),
         F.lower(trim_spaces("email")).alias("email"),
         trim_spaces("country").alias("country"),
+        *[F.col(c) for c in extras],
     )
 
 
-def stg_products(landed_products: DataFrame) -> DataFrame:
-    """Typed products: trimmed name (as product_name) and category, price and stock."""
+def stg_products(landed_products: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
+    """Typed products: trimmed name (as product_name) and category, price and stock.
+
+    ``extras`` names landed columns to keep unchanged after the standard ones.
+    """
     return landed_products.where(F.col("product_id").isNotNull()).select(
         F.col("product_id").cast("bigint").alias("product_id"),
         trim_spaces("name").alias("product_name"),
         trim_spaces("category").alias("category"),
         F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
         F.col("stock").cast("int").alias("stock"),
+        *[F.col(c) for c in extras],
     )

@@ -18,6 +18,7 @@ from shopmart.plans.models import (
     typed_from_sources,
     typed_models,
 )
+from shopmart.session import checkpoint_dir
 from shopmart.sources.tables import read_source
 from shopmart.sources.warehouse import LANDING, QUARANTINE, Warehouse
 
@@ -30,6 +31,28 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_from_typed(_typed(spark, source_dir))
 
 
+def _fact_with(
+    spark: SparkSession,
+    source_dir: str,
+    order: tuple[str, ...] = (),
+    customer: tuple[str, ...] = (),
+    product: tuple[str, ...] = (),
+) -> DataFrame:
+    """The fact with further landed columns of each line's order, customer and product."""
+    landed = landed_frames(spark, source_dir)
+    t = _typed(spark, source_dir)
+    return orders_enriched_fact(
+        staging.stg_orders(landed["orders"], order),
+        t.items,
+        staging.stg_customers(landed["customers"], customer),
+        staging.stg_products(landed["products"], product),
+        row_bounds=t.raw,
+        order_extras=order,
+        customer_extras=customer,
+        product_extras=product,
+    )
+
+
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, distinct orders and distinct customers per customer country."""
     return analytics.revenue_by_country(_fact(spark, source_dir))
@@ -84,7 +107,11 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_deviation_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sold lines below, at or above list price, per category."""
     t = _typed(spark, source_dir)
-    return analytics.price_deviation_by_category(fact_from_typed(t), t.products)
+    priced = t.products.withColumn("list_price", t.products["unit_price"])
+    fact = orders_enriched_fact(
+        t.orders, t.items, t.customers, priced, row_bounds=t.raw, product_extras=("list_price",)
+    )
+    return analytics.price_deviation_by_category(fact)
 
 
 def approx_customers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,29 +131,17 @@ def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, cost of goods and margin per category over sold lines."""
-    landed = landed_frames(spark, source_dir)
-    return analytics.margin_by_category(_fact(spark, source_dir), landed["products"])
+    return analytics.margin_by_category(_fact_with(spark, source_dir, product=("cost",)))
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, customers and revenue per customer segment over sold lines."""
-    landed = landed_frames(spark, source_dir)
-    return analytics.revenue_by_segment(_fact(spark, source_dir), landed["customers"])
+    return analytics.revenue_by_segment(_fact_with(spark, source_dir, customer=("segment",)))
 
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, customers and revenue per selling store over sold lines."""
-    landed = landed_frames(spark, source_dir)
-    t = typed_from_sources(spark, source_dir)
-    fact = orders_enriched_fact(
-        staging.stg_orders(landed["orders"], extras=("store_id",)),
-        t.items,
-        t.customers,
-        t.products,
-        row_bounds=t.raw,
-        order_extras=("store_id",),
-    )
-    return analytics.revenue_by_store(fact)
+    return analytics.revenue_by_store(_fact_with(spark, source_dir, order=("store_id",)))
 
 
 def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,8 +154,8 @@ def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed lines that the fact drops, with the reason."""
-    t = typed_models(landed_frames(spark, source_dir))
-    return diagnostics.orphan_lines(t.items, t.orders, t.customers, t.products)
+    t = _typed(spark, source_dir)
+    return diagnostics.orphan_lines(t.items, t.orders, t.customers, t.products, t.raw)
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +183,9 @@ def email_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split landed lines into usable and quarantined; store both, return the quarantine."""
     wh = Warehouse(spark)
-    usable, quarantined = diagnostics.split_quarantine(landed_frames(spark, source_dir)["order_items"])
+    checkpoint_dir(spark)
+    landed = landed_frames(spark, source_dir)["order_items"].checkpoint()
+    usable, quarantined = diagnostics.split_quarantine(landed)
     wh.save(usable, LANDING, "order_items")
     return wh.save(quarantined, QUARANTINE, "order_items")
 

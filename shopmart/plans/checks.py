@@ -17,11 +17,15 @@ from shopmart.plans.models import (
     LANDED_SQL,
     MARTS_SQL,
     TYPED_SQL,
+    fact_from_typed,
+    land_all,
     landed_frames,
+    store_marts,
     stored_marts,
     typed_models,
 )
 from shopmart.sources.tables import RAW_TABLES, read_source, read_sources
+from shopmart.sources.warehouse import Warehouse
 
 PROFILED_TABLES = ("customers", "products", "shop_orders", "order_items")
 
@@ -166,8 +170,9 @@ def suite_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def suite_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model test results: 36 tests on landed tables, typed models and stored marts."""
-    marts = stored_marts(spark, source_dir)
-    return suites.evaluate(suites.MODELS, model_tables(landed_frames(spark, source_dir), marts))
+    landed = land_all(spark, source_dir)
+    marts = store_marts(Warehouse(spark), fact_from_typed(typed_models(landed)))
+    return suites.evaluate(suites.MODELS, model_tables(landed, marts))
 
 
 def suite_analytics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,6 +69,11 @@ def _land(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return Warehouse(spark).save(landed_frames(spark, source_dir)[name], LANDING, name)
 
 
+def land_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All four landed tables, stored."""
+    return {name: _land(spark, source_dir, name) for name in landed_frames(spark, source_dir)}
+
+
 def land_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order headers landed as staging.orders: amounts parsed, exact repeats removed."""
     return _land(spark, source_dir, "orders")
@@ -152,16 +157,23 @@ def mart_orders_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored_mart(spark, source_dir, MART_STATUS)
 
 
-def stored_marts(spark: SparkSession, source_dir: str, names=MARTS) -> dict[str, DataFrame]:
+def store_marts(warehouse: Warehouse, fact: DataFrame, names=MARTS) -> dict[str, DataFrame]:
     """Build and store the named marts, then read them back through the readiness guard."""
-    wh = Warehouse(spark)
-    fact = fact_from_sources(spark, source_dir).persist()
+    shared = len(names) > 1
+    if shared:
+        fact = fact.persist()
     try:
-        build_marts(wh, fact, names)
+        build_marts(warehouse, fact, names)
     finally:
-        fact.unpersist()
-    wh.require(ANALYTICS, names)
-    return {n: wh.table(ANALYTICS, n) for n in names}
+        if shared:
+            fact.unpersist()
+    warehouse.require(ANALYTICS, names)
+    return {n: warehouse.table(ANALYTICS, n) for n in names}
+
+
+def stored_marts(spark: SparkSession, source_dir: str, names=MARTS) -> dict[str, DataFrame]:
+    """The named marts, built from the raw sources and stored."""
+    return store_marts(Warehouse(spark), fact_from_sources(spark, source_dir), names)
 
 
 # Figures and panels read from the stored marts -------------------------------------
