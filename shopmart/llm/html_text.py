@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.text import pieces
+from shopmart.operators.joins import hot_keys, salted_join
 
 #: A template token occurs in this share of a host's different pages, and on so many.
 MIN_PAGE_SHARE = 0.5
@@ -276,8 +277,10 @@ def main_text(
             )
 
     kind = pages.schema["page_id"].dataType.simpleString()
+    # One host may hold a third of all pages; its template goes to several tasks.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        read.join(known, "host", "left")
+        salted_join(read, known, "host", hot_keys(read, "host", partitions), "left")
         .select("page_id", "url", "html", "slot", "texts")
         .mapInArrow(run, f"page_id {kind}, url string, text string")
     )
