@@ -1,9 +1,9 @@
 """Search for benchmark items in training texts, also where words were changed.
 
-A few runs of words of every item serve as seeds: of each stretch of neighbouring runs,
-the one that the fewest training texts contain. Where a text has a seed, the passage
-around it is aligned with the item word by word, and the alignment's score tells a copy,
-edited or not, from a chance meeting.
+Every run of three words of an item serves as a seed. Where a text has a seed and the
+passage around it has enough of the item's words to reach the score at all, passage and
+item are aligned word by word, and the alignment's score tells a copy, edited or not,
+from a chance meeting.
 """
 
 from __future__ import annotations
@@ -19,22 +19,22 @@ from pyspark.sql import functions as F
 from shopmart.llm.text import Words, gather, pieces
 
 SEED_WORDS = 3
-#: One seed at least in so many neighbouring runs: any unchanged stretch of
-#: SEED_WORDS + SEED_SPACING - 1 words is found.
-SEED_SPACING = 8
 #: Score of an alignment over that of the unchanged item.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Items searched at once. More are searched block after block, so that what is sent to
 #: each task stays bounded.
 ITEMS_PER_BLOCK = 20_000
+#: Seeds met in texts, and words of passages, that are looked at in one go.
+SEEDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 22
 
 _FILTER_BITS = 22
 
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, and some of their runs of words, sorted by hash."""
+    """Benchmark items as word hashes, and all their runs of words, sorted by hash."""
 
     ids: list
     words: np.ndarray
@@ -47,6 +47,7 @@ class Items:
     def __post_init__(self) -> None:
         self.possible = np.zeros(1 << _FILTER_BITS, bool)
         self.possible[self.runs >> np.uint64(64 - _FILTER_BITS)] = True
+        self.vocabulary, self.word_ids = np.unique(self.words, return_inverse=True)
 
     def find(self, runs: np.ndarray) -> np.ndarray:
         """Which of the given hashes occur among the items' runs."""
@@ -56,17 +57,6 @@ class Items:
         at = np.minimum(np.searchsorted(self.runs, runs[near]), len(self.runs) - 1)
         return near[self.runs[at] == runs[near]]
 
-    def only(self, chosen: np.ndarray) -> Items:
-        return Items(
-            self.ids,
-            self.words,
-            self.starts,
-            self.sizes,
-            self.runs[chosen],
-            self.run_item[chosen],
-            self.run_offset[chosen],
-        )
-
 
 def _items(ids: list, texts: pa.Array) -> Items:
     words = Words(texts)
@@ -80,44 +70,6 @@ def _items(ids: list, texts: pa.Array) -> Items:
     )
 
 
-def _texts_with_run(documents: DataFrame, items: Items) -> dict[int, int]:
-    """How many texts contain each of the items' runs: one number per run at most."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(items.runs), np.int64)
-        for piece in pieces(batches):
-            words = Words(piece.column("text"))
-            runs, first = words.ngrams(SEED_WORDS)
-            hits = items.find(runs)
-            at = np.searchsorted(items.runs, runs[hits])
-            pairs = np.unique(words.text[first[hits]] * len(items.runs) + at)
-            totals += np.bincount(pairs % len(items.runs), minlength=len(items.runs))
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found), pa.array(totals[found])], names=["run", "texts"]
-        )
-
-    counted = documents.select("text").mapInArrow(run, "run long, texts long")
-    rows = counted.groupBy("run").agg(F.sum("texts").alias("texts")).toArrow()
-    return dict(zip(rows.column("run").to_pylist(), rows.column("texts").to_pylist()))
-
-
-def _seeds(items: Items, texts_with_run: dict[int, int]) -> Items:
-    """Of each SEED_SPACING neighbouring runs of an item, the rarest in the training texts."""
-    place = np.searchsorted(items.runs, items.runs)
-    common = np.array([texts_with_run.get(int(p), 0) for p in place], np.int64)
-    order = np.lexsort((items.run_offset, items.run_item))
-    item, cost = items.run_item[order], common[order]
-    chosen = np.zeros(len(order), bool)
-    cuts = np.flatnonzero(np.diff(item)) + 1
-    for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(order)]):
-        width = min(SEED_SPACING, stop - start)
-        if width:
-            windows = np.lib.stride_tricks.sliding_window_view(cost[start:stop], width)
-            chosen[start + np.arange(len(windows)) + windows.argmin(axis=1)] = True
-    return items.only(np.sort(order[chosen]))
-
-
 def _alignment_scores(
     texts: np.ndarray, items: np.ndarray, text_sizes: np.ndarray, item_sizes: np.ndarray
 ) -> np.ndarray:
@@ -140,29 +92,100 @@ def _alignment_scores(
     return best
 
 
-def _align(words: Words, items: Items) -> list[tuple[int, int, float, int, int]]:
-    """(text, item, score, first word, end) of each item found in each text."""
+def _cases(words: Words, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, item, likely first word and number of seeds of each passage that has a seed.
+
+    Seeds that agree on the passage's place to within a quarter of the item are one case,
+    placed where most of them put it. All cases of a text come together.
+    """
     runs, first = words.ngrams(SEED_WORDS)
     hits = items.find(runs)
     if not len(hits):
-        return []
+        return
     low = np.searchsorted(items.runs, runs[hits], "left")
     count = np.searchsorted(items.runs, runs[hits], "right") - low
-    seed = gather(low, count)
-    word = np.repeat(first[hits], count)
-    item = items.run_item[seed]
-    text = words.text[word]
-    begin = word - items.run_offset[seed]
-    # Seeds that agree on the passage's place to within a quarter of the item are one case.
-    slack = np.maximum(items.sizes[item] // 4, 4)
-    cases = np.unique(np.stack([text, item, begin // slack]), axis=1, return_index=True)[1]
-    text, item, begin, slack = text[cases], item[cases], begin[cases], slack[cases]
+    text_of_hit = words.text[first[hits]]
+    part = np.cumsum(count) // SEEDS_AT_ONCE
+    part = part[np.searchsorted(text_of_hit, text_of_hit)]
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(hits)]
+    for start, stop in zip(cuts, cuts[1:]):
+        seed = gather(low[start:stop], count[start:stop])
+        word = np.repeat(first[hits[start:stop]], count[start:stop])
+        item, text = items.run_item[seed], words.text[word]
+        begin = word - items.run_offset[seed]
+        order = np.lexsort((begin, item, text))
+        text, item, begin = text[order], item[order], begin[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) != 0)
+        at = np.flatnonzero(new)
+        seeds = np.diff([*at, len(order)])
+        text, item, begin = text[at], item[at], begin[at]
+        place = begin // _slack(items.sizes[item])
+        order = np.lexsort((begin, -seeds, place, item, text))
+        text, item, place = text[order], item[order], place[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(place) != 0)
+        yield text[new], item[new], begin[order][new], seeds[order][new]
+
+
+def _slack(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(sizes // 4, 4)
+
+
+def _can_reach_score(
+    words: Words, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """Whether each passage has so many of its item's words that MIN_SCORE is possible.
+
+    Only matching words add to a score, so a passage with fewer cannot reach it.
+    """
+    at = np.minimum(np.searchsorted(items.vocabulary, words.hashes), len(items.vocabulary) - 1)
+    known = np.flatnonzero(items.vocabulary[at] == words.hashes)
+    width = len(words.hashes) + 1
+    places = np.sort(at[known] * width + known)
+    enough = np.zeros(len(item), bool)
+    part = np.cumsum(items.sizes[item]) // WORDS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(item)]
+    for start, stop in zip(cuts, cuts[1:]):
+        sizes = items.sizes[item[start:stop]]
+        wanted = items.word_ids[gather(items.starts[item[start:stop]], sizes)] * width
+        case = np.repeat(np.arange(stop - start), sizes)
+        next_place = np.searchsorted(places, wanted + low[start:stop][case])
+        present = next_place < len(places)
+        present[present] = (
+            places[next_place[present]] < (wanted + high[start:stop][case])[present]
+        )
+        shared = np.bincount(case[present], minlength=stop - start)
+        enough[start:stop] = shared >= MIN_SCORE * sizes
+    return enough
+
+
+def _align(words: Words, items: Items) -> list[tuple[int, int, float, int, int]]:
+    """(text, item, score, first word, end) of each item found in each text."""
+    found = []
+    for cases in _cases(words, items):
+        found += _align_cases(words, items, *cases)
+    return found
+
+
+def _align_cases(
+    words: Words,
+    items: Items,
+    text: np.ndarray,
+    item: np.ndarray,
+    begin: np.ndarray,
+    seeds: np.ndarray,
+) -> list[tuple[int, int, float, int, int]]:
+    slack = _slack(items.sizes[item])
     per_text = np.bincount(words.text, minlength=words.n_texts)
     text_start = np.cumsum(per_text) - per_text
     low = np.maximum(begin - 2 * slack, text_start[text])
     high = np.minimum(begin + items.sizes[item] + 2 * slack, (text_start + per_text)[text])
+    likely = _can_reach_score(words, items, item, low, high)
+    text, item, begin, seeds = text[likely], item[likely], begin[likely], seeds[likely]
+    low, high = low[likely], high[likely]
     order = np.argsort(items.sizes[item], kind="stable")
-    found: dict[tuple[int, int], tuple[float, int, int]] = {}
+    found: dict[tuple[int, int], tuple[float, int, int, int]] = {}
     start = 0
     while start < len(order):
         longest = int(items.sizes[item[order[start : start + 1024]]].max())
@@ -180,21 +203,23 @@ def _align(words: Words, items: Items) -> list[tuple[int, int, float, int, int]]
         scores = _alignment_scores(rows, columns, text_sizes, item_sizes)
         for k, score in zip(batch, scores / (MATCH * item_sizes)):
             key = int(text[k]), int(item[k])
-            if score >= MIN_SCORE and score > found.get(key, (0.0,))[0]:
+            # Of equal scores, the place that most seeds agree on is the copy's.
+            rank = float(score), int(seeds[k])
+            if score >= MIN_SCORE and rank > found.get(key, (0.0, 0))[:2]:
                 end = min(int(begin[k] + items.sizes[item[k]]), int(high[k]))
-                found[key] = float(score), max(int(begin[k]), int(low[k])), end
-    return [(*key, *value) for key, value in sorted(found.items())]
+                found[key] = *rank, max(int(begin[k]), int(low[k])), end
+    return [(*key, score, a, b) for key, (score, _, a, b) in sorted(found.items())]
 
 
-def _blocks(documents: DataFrame, benchmark: DataFrame, per_block: int) -> Iterator[Items]:
-    """The benchmark's items with their seeds, at most about per_block at a time."""
+def _blocks(benchmark: DataFrame, per_block: int) -> Iterator[Items]:
+    """The benchmark's items, at most about per_block at a time."""
     blocks = -(-benchmark.count() // per_block)
     for block in range(blocks):
         mine = F.pmod(F.xxhash64("text"), F.lit(blocks)) == block
         rows = benchmark.where(mine).select("item_id", "text").orderBy("item_id", "text").toArrow()
         items = _items(rows.column("item_id").to_pylist(), rows.column("text"))
         if len(items.runs):
-            yield _seeds(items, _texts_with_run(documents, items))
+            yield items
 
 
 def find_items(
@@ -203,15 +228,15 @@ def find_items(
     """One row per text and benchmark item found in it: doc_id, item_id, score, passage.
 
     documents needs doc_id and text, benchmark item_id and text; other columns are
-    ignored. score runs from MIN_SCORE to 1 (word for word). Items of fewer than three
-    words are not searched for. NULL and empty texts contain nothing; repeated rows are
+    ignored. score runs from MIN_SCORE to 1 (word for word). A copy is found where three
+    words in a row are unchanged; items of fewer words are not searched for. NULL and empty texts contain nothing; repeated rows are
     searched each; an empty table on either side gives an empty result.
     """
     found = None
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, score double, passage string"
-    for items in _blocks(documents, benchmark, per_block):
+    for items in _blocks(benchmark, per_block):
 
         def run(batches: Iterable[pa.RecordBatch], items: Items = items) -> Iterator:
             for piece in pieces(batches):
@@ -244,7 +269,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns unchanged."""
     kept = documents
-    for items in _blocks(documents, benchmark, per_block):
+    for items in _blocks(benchmark, per_block):
 
         def run(batches: Iterable[pa.RecordBatch], items: Items = items) -> Iterator:
             for piece in pieces(batches):

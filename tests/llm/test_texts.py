@@ -139,6 +139,18 @@ def test_benchmark_copies_are_found_when_words_change(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4]
 
 
+def test_an_edited_benchmark_copy_is_found_without_a_verbatim_one(spark):
+    item = _prose(16, 60)
+    around = _prose(17, 60)
+    for every in (5, 8, 10):
+        edited = [w if k % every else "other" for k, w in enumerate(item)]
+        rows = [(1, " ".join(around + edited + around), None, None)]
+        items = spark.createDataFrame([(70, " ".join(item))], "item_id long, text string")
+        (found,) = decontaminate.find_items(_documents(spark, rows), items).collect()
+        assert found.passage == " ".join(edited)
+        assert decontaminate.drop_contaminated(_documents(spark, rows), items).count() == 0
+
+
 def test_boilerplate_goes_but_copied_documents_stay(spark):
     def rows():
         copied = "\n".join(" ".join(_prose(k, 8)) for k in range(100, 106))
