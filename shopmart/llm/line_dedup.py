@@ -1,10 +1,10 @@
 """Removal of boilerplate lines that many sites share.
 
-A line found on many sites, each time among other lines, is a menu, a notice or a
-signature rather than content. How many sites have it is estimated by a sketch per line,
-merged by aggregation; lines whose estimate lies near the limit are counted exactly. A
-line that always has the same neighbours belongs to documents copied as a whole, which
-are left to near-duplicate removal.
+A line found on many sites is a menu, a notice or a signature rather than content. How
+many sites have it is estimated by a sketch per line, merged by aggregation; lines whose
+estimate lies near the limit are counted exactly. Exact copies of a document count as one
+text: a line must stand in as many different texts as sites, so documents copied as a
+whole are left to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from shopmart.session import checkpoint_dir
 
 MIN_SITES = 10
-#: Of a boilerplate line's places, at least this share has neighbours of its own.
-MIN_CONTEXT_SHARE = 0.5
 #: Sketches of 2^12 registers err by 1.6 % (one standard deviation); counts within four
 #: of these of the limit are taken exactly.
 SKETCH_BITS = 12
@@ -28,55 +26,39 @@ def _line_hash(line: Column) -> Column:
 
 
 def line_places(documents: DataFrame, site: str) -> DataFrame:
-    """One row per line that is not blank: doc_id, site, line and context (hashes)."""
-    lines = F.split("text", "\n")
-
-    def place(line: Column, at: Column) -> Column:
-        around = F.xxhash64(F.get(lines, at - 1), F.get(lines, at + 1))
-        blank = F.trim(line) == ""
-        return F.when(
-            ~blank, F.struct(_line_hash(line).alias("line"), around.alias("context"))
-        )
-
-    return (
-        documents.select(
-            "doc_id",
-            F.xxhash64(site).alias("site"),
-            F.explode(F.filter(F.transform(lines, place), lambda p: p.isNotNull())).alias("place"),
-        )
-        .select("doc_id", "site", "place.line", "place.context")
+    """One row per line that is not blank: doc_id, and site, whole text and line as hashes."""
+    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    return documents.select(
+        "doc_id",
+        F.xxhash64(site).alias("site"),
+        F.xxhash64("text").alias("whole"),
+        F.explode(F.transform(filled, _line_hash)).alias("line"),
     )
 
 
-def boilerplate(places: DataFrame, min_sites: int, min_context_share: float) -> DataFrame:
+def boilerplate(places: DataFrame, min_sites: int) -> DataFrame:
     """The boilerplate lines, each with the smallest doc_id that has it."""
+
+    def estimate(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS)))
+
+    fewer = F.least("sites", "texts")
     spread = (
         places.groupBy("line")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("context", F.lit(SKETCH_BITS))).alias(
-                "contexts"
-            ),
-            F.count("*").alias("found"),
+            estimate("site").alias("sites"),
+            estimate("whole").alias("texts"),
             F.min("doc_id").alias("first_doc"),
         )
-        .where(
-            (F.col("sites") >= min_sites * (1 - DOUBT))
-            & (F.col("contexts") >= F.col("found") * min_context_share * (1 - DOUBT))
-        )
+        .where(fewer >= min_sites * (1 - DOUBT))
         .checkpoint()
     )
-    clear = (F.col("sites") > min_sites * (1 + DOUBT)) & (
-        F.col("contexts") > F.col("found") * min_context_share * (1 + DOUBT)
-    )
+    clear = fewer > min_sites * (1 + DOUBT)
     counted = (
-        places.join(spread.where(~clear).select("line", "found", "first_doc"), "line")
-        .groupBy("line", "found", "first_doc")
-        .agg(F.count_distinct("site").alias("sites"), F.count_distinct("context").alias("contexts"))
-        .where(
-            (F.col("sites") >= min_sites)
-            & (F.col("contexts") >= F.col("found") * min_context_share)
-        )
+        places.join(spread.where(~clear).select("line", "first_doc"), "line")
+        .groupBy("line", "first_doc")
+        .agg(F.count_distinct("site").alias("sites"), F.count_distinct("whole").alias("texts"))
+        .where(fewer >= min_sites)
     )
     return (
         spread.where(clear).select("line", "first_doc").union(counted.select("line", "first_doc"))
@@ -87,13 +69,13 @@ def remove_boilerplate(
     documents: DataFrame,
     site: str = "source",
     min_sites: int = MIN_SITES,
-    min_context_share: float = MIN_CONTEXT_SHARE,
     removed_column: str | None = None,
 ) -> DataFrame:
     """The documents with boilerplate lines taken out of their texts.
 
-    documents needs doc_id, text and the column that names the site. A boilerplate line
-    stays in the document with the smallest doc_id that has it. Lines are compared
+    documents needs doc_id, text and the column that names the site. A line is boilerplate
+    when at least min_sites sites and as many different texts have it; it stays in the
+    document with the smallest doc_id that has it. Lines are compared
     without spaces at their ends; blank lines always stay. All columns are kept, whatever
     their names; removed_column adds the number of lines removed under that name. NULL
     and empty texts stay as they are, a NULL site counts as one site, repeated rows are
@@ -101,7 +83,7 @@ def remove_boilerplate(
     """
     checkpoint_dir(documents.sparkSession)
     places = line_places(documents, site).checkpoint()
-    lines = boilerplate(places, min_sites, min_context_share)
+    lines = boilerplate(places, min_sites)
     dropped = (
         places.join(lines, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))

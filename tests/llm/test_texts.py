@@ -167,6 +167,17 @@ def test_boilerplate_goes_but_copied_documents_stay(spark):
         assert got[number] == expected
 
 
+def test_every_line_of_a_notice_goes_however_often_a_document_with_it_is_copied(spark):
+    notice = ["Read our terms", "They apply to all", "Last changed in May"]
+    texts = ["\n".join([" ".join(_prose(300 + k, 8)), *notice, f"end {k}"]) for k in range(12)]
+    rows = [(k, text, None, f"site{k}") for k, text in enumerate(texts)]
+    rows += [(100 + k, texts[5], None, f"site{k % 12}") for k in range(40)]
+    got = line_dedup.remove_boilerplate(_documents(spark, rows), removed_column="gone").collect()
+    for row in got:
+        assert row.gone == (3 if row.doc_id else 0)
+        assert (notice[1] in row.text) == (row.doc_id == 0)
+
+
 def test_licence_phrases_and_detections(spark):
     texts = [
         "Released under the MIT License. MIT-license, permit license",
