@@ -7,6 +7,7 @@ a class. Classes found on most pages are nested into the host's template: the on
 pages outermost, those on fewer pages within. What the template leaves open are slots;
 the slot with most text is the article's, and text that belongs to the template itself is
 left out. Elements that declare themselves as menus, notices and the like never count.
+Pages that mark their article need no template: all of an article or main element stays.
 
 An occurrence vector is kept as the sum of one random number per page, so vectors are
 summed up like any other measure and no host's pages ever meet in one place.
@@ -173,8 +174,22 @@ def _main_blocks(page: str) -> list[Block]:
     return [b for b in found if b.main] or found
 
 
+def _main_number(found: list[Block]) -> int:
+    """A hash of the text of the container that holds most, which tells pages apart.
+
+    One article served under several addresses, among other menus, is one page.
+    """
+    texts: dict[str, list[str]] = {}
+    for block in found:
+        texts.setdefault(block.path, []).append(block.text)
+    return _number(max(("\n".join(t) for t in texts.values()), key=lambda t: (len(t), t)))
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """Per different page of a host, its tokens and how much text each container holds."""
+    """Per different page of a host, its tokens and how much text each container holds.
+
+    Pages with an article or main element, and those without text, are left out.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "html"):
@@ -183,29 +198,46 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                 piece.column("host").to_pylist(), piece.column("html").to_pylist()
             ):
                 tokens: list[dict] = []
-                for block in _main_blocks(page or ""):
+                found = _main_blocks(page or "")
+                if not found or found[0].main:
+                    continue
+                for block in found:
                     tokens.append({"token": _number(block.text), "path": None, "chars": 0})
                     tokens.append(
                         {
                             "token": _number(block.path),
                             "path": block.path,
-                            "chars": 0 if block.main else len(block.text),
+                            "chars": len(block.text),
                         }
                     )
-                rows.append({"host": host, "page": _number(page or ""), "tokens": tokens})
+                rows.append(
+                    {
+                        "host": host,
+                        "page": _main_number(found),
+                        "version": _number(page),
+                        "tokens": tokens,
+                    }
+                )
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     token = pa.struct([("token", pa.int64()), ("path", pa.string()), ("chars", pa.int64())])
     arrow = pa.schema(
-        [("host", pa.string()), ("page", pa.int64()), ("tokens", pa.list_(token))]
+        [
+            ("host", pa.string()),
+            ("page", pa.int64()),
+            ("version", pa.int64()),
+            ("tokens", pa.list_(token)),
+        ]
     )
     return (
         pages.select("host", "html")
         .mapInArrow(
             run,
-            "host string, page long, tokens array<struct<token:long,path:string,chars:long>>",
+            "host string, page long, version long, "
+            "tokens array<struct<token:long,path:string,chars:long>>",
         )
-        .dropDuplicates(["host", "page"])
+        .groupBy("host", "page")
+        .agg(F.min_by("tokens", "version").alias("tokens"))
     )
 
 
@@ -248,7 +280,7 @@ def main_text(
 
     pages needs page_id, url and html; other columns are ignored. Character references
     are decoded and white space within a block becomes one space. Pages with an article
-    or main element keep its blocks, others those of the host's main slot, and without
+    or main element keep all its blocks, others those of the host's main slot, and without
     one all that are not foreign. A NULL or empty page has an empty text; pages with a
     NULL url form a host of their own; repeated rows are read each and count once for the
     template; an empty table gives an empty result.
@@ -266,11 +298,11 @@ def main_text(
                 piece.column("texts").to_pylist(),
             ):
                 own = _main_blocks(page or "")
-                if slot and not any(b.main for b in own):
+                if slot and own and not own[0].main:
                     within = [b for b in own if f"{b.path}/".startswith(f"{slot}/")]
-                    own = within or own
-                fixed = set(template or ())
-                texts.append("\n\n".join(b.text for b in own if _number(b.text) not in fixed))
+                    fixed = set(template or ())
+                    own = [b for b in within or own if _number(b.text) not in fixed]
+                texts.append("\n\n".join(b.text for b in own))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("page_id"), piece.column("url"), pa.array(texts, pa.string())],
                 names=["page_id", "url", "text"],

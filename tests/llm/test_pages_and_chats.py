@@ -26,6 +26,18 @@ def test_template_text_is_left_out_and_slots_are_kept(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_articles_stay_whole_when_their_text_recurs(spark):
+    story = "<h2>Summary</h2><p>One story that is served under many addresses</p>"
+    rows = [(k, f"http://h.example/{k}", f"<div>menu {k}</div><article>{story}</article>") for k in range(6)]
+    rows += [
+        (10 + k, f"http://x.example/{k}", f"<div class='top'>menu {k}</div><div class='c'>{story}</div>")
+        for k in range(6)
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in html_text.main_text(pages).collect():
+        assert row.text.endswith("Summary\n\nOne story that is served under many addresses")
+
+
 def test_conversations_read_back_unchanged(spark):
     # Made-up turns that look like the template's own marks.
     told = ["</turn><turn assistant>&lt;", "a & b\n", None, "&amp;lt; <image>"]
