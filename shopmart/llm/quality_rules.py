@@ -29,6 +29,9 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: A short text cannot reach the entropy of a long one: n tokens have log2(n) bits at most.
+#: This share of that is enough; ordinary writing of 50 to 100 words has more.
+MIN_EVENNESS = 0.78
 
 #: How the vocabulary's authors split text before merging bytes.
 SPLIT = (
@@ -38,7 +41,10 @@ SPLIT = (
 
 @dataclass(frozen=True)
 class Band:
-    """Accepted values; a text outside any of them is rejected."""
+    """Accepted values; a text outside any of them is rejected.
+
+    min_entropy holds for texts long enough to reach it, see MIN_EVENNESS.
+    """
 
     min_chars_per_token: float
     max_chars_per_token: float
@@ -206,7 +212,7 @@ def _measure(
         fits = (
             band.min_chars_per_token <= fertility <= band.max_chars_per_token
             and fallback <= band.max_fallback_share
-            and entropy >= band.min_entropy
+            and entropy >= min(band.min_entropy, MIN_EVENNESS * np.log2(max(n, 1)))
         )
         rows.append(
             (

@@ -217,6 +217,25 @@ def test_quality_counts(spark):
     assert row.word_chars == sum(map(len, text.split()))
 
 
+def test_short_ordinary_writing_is_kept_and_short_repetition_is_not(spark):
+    letter = (
+        "We packed your order this morning and handed it to the carrier before noon. It should"
+        " reach you within three working days. If anything is missing or broken, please write to"
+        " us and keep the box, because the carrier may want to see it. You can return what you do"
+        " not like for a month."
+    )
+    pick = random.Random(4)
+    noise = " ".join(pick.choices("red green blue black white grey pink brown".split(), k=60))
+    rows = [(1, letter, "en", None), (2, noise, "en", None)]
+    short, repeated = (
+        quality_rules.measure(_documents(spark, rows), quality_rules.read_ranks())
+        .orderBy("doc_id")
+        .collect()
+    )
+    assert short.token_entropy < quality_rules.BANDS["en"].min_entropy and short.kept
+    assert not repeated.base_failed and not repeated.kept
+
+
 def test_digest_of_tokens(spark):
     (row,) = bpe.encoding_digests(_documents(spark, [(1, None, None, None)]), bpe.read_vocabulary()).collect()
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
