@@ -15,6 +15,8 @@ from shopmart.llm import (
     ngram_join,
     quality_rules,
     suffix_dedup,
+    whitening,
+    word_merges,
 )
 
 
@@ -89,3 +91,15 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_word_merges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded word by word from ranks."""
+    return word_merges.encoding_digests(
+        read(spark, source_dir, "documents"), word_merges.read_ranks()
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading whitened components of every usable embedding."""
+    return whitening.whiten(read(spark, source_dir, "embeddings"))
