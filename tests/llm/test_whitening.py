@@ -17,7 +17,7 @@ def test_components_equal_a_direct_computation(spark):
     draw = np.random.default_rng(4)
     mixed = draw.normal(size=(300, 5)) @ draw.normal(size=(5, 5))
     vectors = [*mixed.astype(np.float32).tolist()]
-    vectors += [vectors[7]] * 40 + [None, [None] * 5, [1.0, float("nan"), 0, 0, 0],
+    vectors += [vectors[7]] * 40 + [None, [None] * 5, [1.0, float("nan"), 0.0, 0.0, 0.0],
                                     [float("inf"), 0.0, 0.0, 0.0, 0.0], []]
     got = whitening.whiten(_table(spark, vectors).repartition(5), components=3).collect()
     x = np.floor(np.array(vectors[:340], np.float32).astype(float) * 64).astype(int) + 1_000_000
