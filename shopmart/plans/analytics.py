@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators import analytics, baskets, diagnostics, marts, staging
+from shopmart.operators import analytics, baskets, diagnostics, drilldown, marts, staging
 from shopmart.operators.fact import orders_enriched as orders_enriched_fact
 from shopmart.operators.fact import sold
 from shopmart.plans.models import (
@@ -195,6 +195,11 @@ def late_arrivals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.late_arrivals_by_day(read_source(spark, source_dir, "shop_orders"))
 
 
+def sales_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact orders, customers and revenue per day, month, year and in total, by category."""
+    return drilldown.sales_drilldown(sold(_fact(spark, source_dir)))
+
+
 # Reference SQL (DuckDB dialect) -------------------------------------------------
 
 REVENUE_BY_COUNTRY_SQL = f"""WITH {FACT_SQL}
@@ -391,3 +396,18 @@ JOIN stg_customers c ON c.customer_id = o.customer_id
 JOIN stg_products p ON p.product_id = i.product_id
 WHERE o.status <> 'cancelled'
 GROUP BY o.store_id"""
+
+SALES_DRILLDOWN_SQL = " UNION ALL ".join(
+    [f"WITH {FACT_SQL} " + f"""SELECT 'all' AS period_type, CAST(NULL AS DATE) AS period_start,
+       GROUPING(category) = 1 AS all_categories, category, COUNT(DISTINCT order_id) AS orders,
+       COUNT(DISTINCT customer_id) AS customers, SUM(line_total) AS revenue
+FROM sold GROUP BY GROUPING SETS ((category), ())
+HAVING COUNT(*) > 0"""]
+    + [
+        f"""SELECT '{period}', CAST(date_trunc('{period}', order_date) AS DATE) AS start,
+       GROUPING(category) = 1, category, COUNT(DISTINCT order_id), COUNT(DISTINCT customer_id),
+       SUM(line_total)
+FROM sold WHERE order_date IS NOT NULL GROUP BY GROUPING SETS ((start, category), (start))"""
+        for period in ("day", "month", "year")
+    ]
+)

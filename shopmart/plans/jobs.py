@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.operators import landing, reconcile, suites
+from shopmart.operators.column_types import infer_types, with_types
 from shopmart.operators.reports import preview
 from shopmart.plans.checks import LANDED_RELATIONS, model_tables, suite_sql
 from shopmart.plans.models import (
@@ -93,6 +94,23 @@ def land_exports(warehouse: Warehouse, exports: dict[str, DataFrame]) -> dict[st
     }
 
 
+def land_inferred(warehouse: Warehouse, texts: dict[str, DataFrame]) -> DataFrame:
+    """Land tables of texts with inferred types, exact repeats removed; report the types.
+
+    The texts are stored first, so that their source is read once: types are then learned
+    from all stored values, and the landed table is cast from them.
+    """
+    rows = []
+    for name, table in texts.items():
+        stored = warehouse.save(table, LANDING, f"{name}_text")
+        types = infer_types(stored)
+        warehouse.save(with_types(stored, types).dropDuplicates(), LANDING, name)
+        rows += [(name, column, kind) for column, kind in types.items()]
+    return warehouse.spark.createDataFrame(
+        rows, "table_name string, column_name string, inferred_type string"
+    )
+
+
 def column_fill(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, non-NULL values and distinct values, compared as text."""
 

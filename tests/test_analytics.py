@@ -32,6 +32,7 @@ CASES = [
     ("revenue_by_segment", analytics.REVENUE_BY_SEGMENT_SQL),
     ("purchase_intervals", analytics.PURCHASE_INTERVALS_SQL),
     ("revenue_by_store", analytics.REVENUE_BY_STORE_SQL),
+    ("sales_drilldown", analytics.SALES_DRILLDOWN_SQL),
 ]
 
 
