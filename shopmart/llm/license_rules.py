@@ -34,7 +34,7 @@ fdl-1.3-text | documentation | gnu free documentation license version 1 3 3 nove
 fdl-1.2-text | documentation | gnu free documentation license version 1 2 november 2002
 mpl-2.0-text | mozilla | this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?2 0
 mpl-1.1-text | mozilla | the contents of this file are subject to the mozilla public license version 1 1
-cddl-text | cddl | the contents of this file are subject to the terms of the common development and distribution license
+cddl-text | common development | the contents of this file are subject to the terms of the common development and distribution license
 epl-2.0-text | eclipse | this program and the accompanying materials are made available under the terms of the eclipse public license (?:v )?2 0
 epl-1.0-text | eclipse | this program and the accompanying materials are made available under the terms of the eclipse public license v1 0
 spdx-mit | spdx | spdx license identifier mit
@@ -147,7 +147,8 @@ isc | isc | isc licen[cs]ed?
 isc | consortium | internet systems consortium licen[cs]e
 bsd-4-clause | bsd | (?:bsd 4 clause|4 clause bsd|original bsd|old bsd)(?: licen[cs]e)?
 bsd-3-clause | bsd | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?
-bsd-2-clause | bsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?
+bsd-2-clause | bsd | (?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[cs]e)?
+bsd-2-clause | freebsd | freebsd(?: licen[cs]e)?
 0bsd | bsd | (?:bsd 0 clause|zero clause bsd|bsd zero clause)(?: licen[cs]e)?
 bsd | bsd | bsd (?:style )?licen[cs]ed?
 bsd | berkeley | berkeley software distribution licen[cs]e
@@ -193,8 +194,10 @@ ofl-1.1 | font | (?:sil )?open font licen[cs]e(?: version)?(?: 1 1)?
 odbl-1.0 | database | open (?:data commons open )?database licen[cs]e(?: v1 0)?
 odc-by-1.0 | odc | (?:odc by|odc attribution licen[cs]e)
 pddl-1.0 | pddl | pddl(?: 1 0)?
-cdla-permissive-2.0 | cdla | (?:community data licen[cs]e agreement|cdla) permissive(?: version)?(?: [12] 0)?
-cdla-sharing-1.0 | cdla | (?:community data licen[cs]e agreement|cdla) sharing(?: version)?(?: 1 0)?
+cdla-permissive-2.0 | community data | community data licen[cs]e agreement permissive(?: version)?(?: [12] 0)?
+cdla-permissive-2.0 | cdla | cdla permissive(?: version)?(?: [12] 0)?
+cdla-sharing-1.0 | community data | community data licen[cs]e agreement sharing(?: version)?(?: 1 0)?
+cdla-sharing-1.0 | cdla | cdla sharing(?: version)?(?: 1 0)?
 ogl-3.0 | government | open government licen[cs]e v(?:ersion)? ?3 0
 ogl | government | open government licen[cs]e
 openrail | openrail | (?:creativeml )?openrail(?: m)?(?: licen[cs]e)?
@@ -207,12 +210,13 @@ public-domain | domain | (?:is|are) (?:in )?(?:the )?public domain
 proprietary | proprietary | (?:proprietary and confidential|confidential and proprietary)
 proprietary | proprietary | proprietary licen[cs]e
 no-commercial-use | commercial | (?:not for|no) commercial use
-no-redistribution | redistribution | (?:redistribution|unauthori[sz]ed copying) (?:of this file )?is (?:strictly )?prohibited
+no-redistribution | redistribution | redistribution (?:of this file )?is (?:strictly )?prohibited
+no-redistribution | unauthori | unauthori[sz]ed copying (?:of this file )?is (?:strictly )?prohibited
 no-reproduction | reproduced | (?:may not|must not|may) be reproduced (?:in any form )?without (?:prior )?(?:written )?permission
 end-user-licence | user | end user licen[cs]e agreement
 all-rights-reserved | reserved | all rights reserved
 some-rights-reserved | reserved | some rights reserved
 copyright-notice | copyright | copyright (?:c )?(?:19|20)[0-9][0-9](?: (?:19|20)[0-9][0-9])?
-licence-reference | licensed | (?:licensed|released|distributed) under (?:the )?(?:terms of )?(?:the )?[^ ]+(?: public)? licen[cs]e
-licence-reference | license | see (?:the )?licen[cs]e(?: txt| md)?(?: file)? for (?:more )?(?:details|information)
+licence-reference | licen | (?:licensed|released|distributed) under (?:the )?(?:terms of )?(?:the )?[^ ]+(?: public)? licen[cs]e
+licence-reference | licen | see (?:the )?licen[cs]e(?: txt| md)?(?: file)? for (?:more )?(?:details|information)
 """

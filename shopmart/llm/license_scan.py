@@ -3,8 +3,8 @@
 Every signature is a regular expression with a keyword and a priority. A text is split
 into words once; only texts that contain some keyword of a notice are examined, and each
 signature only where its own keyword occurs. Where detections overlap, one that lies
-inside another gives way to it, and of two that overlap in part the one of higher
-priority stays.
+inside another gives way to it. Of those that overlap in part the one of highest priority
+stays, then each that overlaps none kept so far.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+#: The label of rules that match the mention of a licence without knowing it.
+ANY_LICENCE = "licence-reference"
+
 #: What stands between words: all ASCII except digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -86,22 +89,67 @@ def _places(text: Column, pattern: Column) -> Column:
     return F.aggregate(pairs, start, step, lambda state: state["found"])
 
 
-def _resolved(detections: Column) -> Column:
-    """Detections in text order, without those that lose to one they overlap."""
-    kind = "array<struct<start:int,reach:int,priority:int,end:int,label:string>>"
+_DETECTIONS = "array<struct<start:int,reach:int,priority:int,end:int,label:string>>"
+
+
+def _best(group: Column) -> Column:
+    """Of detections that overlap one another, those that stand, in text order.
+
+    The one of highest priority stays, and then each that overlaps none already kept.
+    """
+    by_priority = F.array_sort(
+        F.transform(group, lambda d: F.struct(d["priority"].alias("priority"), d.alias("found")))
+    )
 
     def step(kept: Column, new: Column) -> Column:
-        last = F.element_at(kept, -1)
-        grown = F.concat(kept, F.array(new))
-        clear = (F.size(kept) == 0) | (F.try_element_at(kept, F.lit(-1))["end"] <= new["start"])
-        inside = new["end"] <= last["end"]
-        return (
-            F.when(clear, grown)
-            .when(inside | (last["priority"] <= new["priority"]), kept)
-            .otherwise(F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(new)))
+        found = new["found"]
+        met = F.exists(kept, lambda k: (k["start"] < found["end"]) & (found["start"] < k["end"]))
+        return F.when(met, kept).otherwise(F.concat(kept, F.array(found)))
+
+    kept = F.aggregate(by_priority, F.array().cast(_DETECTIONS), step)
+    return F.when(F.size(group) < 2, group).otherwise(F.array_sort(kept))
+
+
+def _resolved(detections: Column) -> Column:
+    """Detections in text order, without those that lose to one they overlap.
+
+    The text is gone through once. A detection inside an earlier one is dropped; those that
+    overlap in part are gathered until the next one lies clear of them all.
+    """
+    none = F.array().cast(_DETECTIONS)
+    start = F.struct(none.alias("kept"), none.alias("open"), F.lit(0).alias("end"))
+
+    def step(state: Column, new: Column) -> Column:
+        clear = new["start"] >= state["end"]
+        return F.when(new["end"] <= state["end"], state).otherwise(
+            F.struct(
+                F.when(clear, F.concat(state["kept"], _best(state["open"])))
+                .otherwise(state["kept"]).alias("kept"),
+                F.when(clear, F.array(new))
+                .otherwise(F.concat(state["open"], F.array(new))).alias("open"),
+                new["end"].alias("end"),
+            )
+        )
+
+    return F.aggregate(
+        F.array_sort(detections), start, step,
+        lambda state: F.concat(state["kept"], _best(state["open"])),
+    )
+
+
+def _named_first(detections: Column) -> Column:
+    """Resolved detections; mentions of some licence stand only where no known one is named."""
+    named = _resolved(F.filter(detections, lambda d: d["label"] != ANY_LICENCE))
+    others = _resolved(F.filter(detections, lambda d: d["label"] == ANY_LICENCE))
+
+    def add(named: Column) -> Column:
+        alone = F.filter(
+            others,
+            lambda d: ~F.exists(named, lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"])),
         )
+        return F.array_sort(F.concat(named, alone))
 
-    return F.aggregate(F.array_sort(detections), F.array().cast(kind), step)
+    return F.get(F.transform(F.array(named), add), F.lit(0))
 
 
 def scan(documents: DataFrame, signatures: list[Signature] | None = None) -> DataFrame:
@@ -141,7 +189,7 @@ def scan(documents: DataFrame, signatures: list[Signature] | None = None) -> Dat
             ),
         )
     )
-    none = F.array().cast("array<struct<start:int,reach:int,priority:int,end:int,label:string>>")
+    none = F.array().cast(_DETECTIONS)
     phrase = F.lit(_whole_words("|".join(PHRASES)))
     any_phrase = reduce(Column.__or__, (F.contains(F.col("words"), F.lit(p)) for p in PHRASES))
     no_phrase = F.array().cast("array<struct<start:int,end:int>>")
@@ -153,7 +201,7 @@ def scan(documents: DataFrame, signatures: list[Signature] | None = None) -> Dat
         .cast("long")
         .alias("n_words"),
         F.when(any_phrase, _places(F.col("words"), phrase)).otherwise(no_phrase).alias("phrases"),
-        F.when(suspect, _resolved(found)).otherwise(none).alias("detections"),
+        F.when(suspect, _named_first(found)).otherwise(none).alias("detections"),
     )
 
 
