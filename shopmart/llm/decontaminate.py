@@ -1,15 +1,18 @@
 """Search for benchmark items in training texts, also where words were changed.
 
-Every run of three words of an item serves as a seed. Where a text has a seed and the
-passage around it has enough of the item's words to reach the score at all, passage and
-item are aligned word by word, and the alignment's score tells a copy, edited or not,
-from a chance meeting.
+Runs of three words of an item serve as seeds, less the commonest ones: a run that many
+items share says little about any of them. At least half of an item's runs stay, so a copy
+in which most runs are unbroken always has a seed. Where a text has a seed and the passage
+around it has enough of the item's words to reach the score at all, passage and item are
+aligned word by word, and the alignment's score tells a copy, edited or not, from a chance
+meeting. Items too short for a seed are found where they fill a whole line.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from shopmart.llm.text import Words, gather, pieces
 
 SEED_WORDS = 3
+#: A run of words in more places of the benchmark than this is common.
+COMMON_RUN = 8
 #: Score of an alignment over that of the unchanged item.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -43,6 +48,19 @@ class Items:
     runs: np.ndarray
     run_item: np.ndarray
     run_offset: np.ndarray
+    #: Items of fewer words than a seed, by their words.
+    short: dict[tuple[str, ...], list[int]] = field(default_factory=dict)
+
+    def short_lines(self, texts: Iterable[str | None]) -> list[tuple[int, int, str]]:
+        """(text, item, line) of each short item that is a whole line of a text."""
+        if not self.short:
+            return []
+        found = {}
+        for number, text in enumerate(texts):
+            for line in (text or "").split("\n"):
+                for item in self.short.get(_line_words(line), ()):
+                    found.setdefault((number, item), line.strip())
+        return [(*key, line) for key, line in found.items()]
 
     def __post_init__(self) -> None:
         self.possible = np.zeros(1 << _FILTER_BITS, bool)
@@ -52,21 +70,50 @@ class Items:
     def find(self, runs: np.ndarray) -> np.ndarray:
         """Which of the given hashes occur among the items' runs."""
         near = np.flatnonzero(self.possible[runs >> np.uint64(64 - _FILTER_BITS)])
-        if not len(near):
-            return near
+        if not len(near) or not len(self.runs):
+            return near[:0]
         at = np.minimum(np.searchsorted(self.runs, runs[near]), len(self.runs) - 1)
         return near[self.runs[at] == runs[near]]
 
 
+def _line_words(line: str) -> tuple[str, ...]:
+    """The words of a line, if it has fewer than a seed."""
+    words = []
+    for match in re.finditer(r"[0-9a-z\x80-\U0010ffff]+", line.lower()):
+        words.append(match[0])
+        if len(words) == SEED_WORDS:
+            return ()
+    return tuple(words)
+
+
+def _telling(runs: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Which runs serve as seeds: all but the common ones, and at least half of each item's."""
+    _, place, times = np.unique(runs, return_inverse=True, return_counts=True)
+    times = times[place]
+    order = np.lexsort((times, item))
+    sizes = np.bincount(item)
+    starts = np.cumsum(sizes) - sizes
+    rank = np.empty(len(runs), np.int64)
+    rank[order] = np.arange(len(runs)) - starts[item[order]]
+    return (times <= COMMON_RUN) | (2 * rank <= sizes[item])
+
+
 def _items(ids: list, texts: pa.Array) -> Items:
     words = Words(texts)
     runs, first = words.ngrams(SEED_WORDS)
     sizes = np.bincount(words.text, minlength=len(ids))
     starts = np.cumsum(sizes) - sizes
+    telling = _telling(runs, words.text[first])
+    runs, first = runs[telling], first[telling]
     order = np.argsort(runs, kind="stable")
     item = words.text[first]
+    short: dict[tuple[str, ...], list[int]] = {}
+    for number in np.flatnonzero((sizes > 0) & (sizes < SEED_WORDS)).tolist():
+        line = " ".join((texts[number].as_py() or "").split())
+        short.setdefault(_line_words(line), []).append(number)
     return Items(
-        ids, words.hashes, starts, sizes, runs[order], item[order], (first - starts[item])[order]
+        ids, words.hashes, starts, sizes, runs[order], item[order], (first - starts[item])[order],
+        short,
     )
 
 
@@ -218,7 +265,7 @@ def _blocks(benchmark: DataFrame, per_block: int) -> Iterator[Items]:
         mine = F.pmod(F.xxhash64("text"), F.lit(blocks)) == block
         rows = benchmark.where(mine).select("item_id", "text").orderBy("item_id", "text").toArrow()
         items = _items(rows.column("item_id").to_pylist(), rows.column("text"))
-        if len(items.runs):
+        if len(items.runs) or items.short:
             yield items
 
 
@@ -228,9 +275,10 @@ def find_items(
     """One row per text and benchmark item found in it: doc_id, item_id, score, passage.
 
     documents needs doc_id and text, benchmark item_id and text; other columns are
-    ignored. score runs from MIN_SCORE to 1 (word for word). A copy is found where three
-    words in a row are unchanged; items of fewer words are not searched for. NULL and empty texts contain nothing; repeated rows are
-    searched each; an empty table on either side gives an empty result.
+    ignored. score runs from MIN_SCORE to 1 (word for word). A copy is found where most
+    runs of three words are unchanged, and mostly with fewer; items of one or two words where
+    they are a whole line. NULL and empty texts contain nothing; repeated rows are searched
+    each; an empty table on either side gives an empty result.
     """
     found = None
     item_type = benchmark.schema["item_id"].dataType.simpleString()
@@ -247,6 +295,9 @@ def find_items(
                     words.data[words.starts[a] : words.ends[b - 1]].tobytes().decode()
                     for *_, a, b in hits
                 ]
+                for text, item, line in items.short_lines(piece.column("text").to_pylist()):
+                    hits.append((text, item, 1.0, 0, 0))
+                    passages.append(line)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array([h[0] for h in hits], pa.int64())),
@@ -267,7 +318,11 @@ def find_items(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns unchanged."""
+    """The documents that contain no benchmark item, with all their columns unchanged.
+
+    Items are found as by find_items. Documents with a NULL or empty text stay; repeated rows
+    are judged each; an empty benchmark leaves all documents.
+    """
     kept = documents
     for items in _blocks(benchmark, per_block):
 
@@ -275,6 +330,8 @@ def drop_contaminated(
             for piece in pieces(batches):
                 clean = np.ones(piece.num_rows, bool)
                 clean[[hit[0] for hit in _align(Words(piece.column("text")), items)]] = False
+                lines = items.short_lines(piece.column("text").to_pylist())
+                clean[[hit[0] for hit in lines]] = False
                 yield piece.filter(pa.array(clean))
 
         kept = kept.mapInArrow(run, documents.schema)
