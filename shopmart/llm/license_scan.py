@@ -10,6 +10,7 @@ stays, then each that overlaps none kept so far.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -137,19 +138,26 @@ def _resolved(detections: Column) -> Column:
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _named_first(detections: Column) -> Column:
     """Resolved detections; mentions of some licence stand only where no known one is named."""
-    named = _resolved(F.filter(detections, lambda d: d["label"] != ANY_LICENCE))
-    others = _resolved(F.filter(detections, lambda d: d["label"] == ANY_LICENCE))
 
-    def add(named: Column) -> Column:
-        alone = F.filter(
-            others,
-            lambda d: ~F.exists(named, lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"])),
-        )
-        return F.array_sort(F.concat(named, alone))
+    def among(named: Column, others: Column) -> Column:
+        def alone(d: Column) -> Column:
+            return ~F.exists(named, lambda k: (k["start"] < d["end"]) & (d["start"] < k["end"]))
+
+        return F.array_sort(F.concat(named, F.filter(others, alone)))
+
+    def resolve(found: Column) -> Column:
+        named = _resolved(F.filter(found, lambda d: d["label"] != ANY_LICENCE))
+        others = _resolved(F.filter(found, lambda d: d["label"] == ANY_LICENCE))
+        return _let(named, lambda n: _let(others, lambda o: among(n, o)))
 
-    return F.get(F.transform(F.array(named), add), F.lit(0))
+    return _let(detections, resolve)
 
 
 def scan(documents: DataFrame, signatures: list[Signature] | None = None) -> DataFrame:
