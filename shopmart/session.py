@@ -18,14 +18,23 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _require_shared(master: str, folder: str) -> None:
+    """Stop if a cluster's tasks would each write to a disk of their own."""
+    one_machine = master == "local" or master.startswith("local[")
+    if not one_machine and (":" not in folder or folder.startswith("file:")):
+        raise ValueError(f"set spark.checkpoint.dir to shared storage; {folder} is a local folder")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set under the warehouse when missing."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{warehouse_root(spark)}/{CHECKPOINT_SUBDIR}"
+    target = spark.conf.get("spark.checkpoint.dir", None)
+    if not target:
+        target = f"{warehouse_root(spark)}/{CHECKPOINT_SUBDIR}"
+        _require_shared(sc.master, target)
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 

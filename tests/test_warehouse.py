@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopmart.plans import models
+from shopmart.session import _require_shared
 from shopmart.sources.warehouse import Warehouse
 
 
@@ -37,3 +39,11 @@ def test_landing_plans_replace_the_landed_tables(spark, sf_small, odd_dir):
         for name in ("orders", "order_items", "customers", "products"):
             landed = getattr(models, f"land_{name}")(spark, folder)
             assert Warehouse(spark).table("staging", name).count() == landed.count() > 0
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    _require_shared("local[8]", "file:/tmp/x")
+    _require_shared("yarn", "hdfs://name/x")
+    for folder in ("file:/tmp/x", "/tmp/x"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            _require_shared("spark://host:7077", folder)
