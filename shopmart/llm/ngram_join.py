@@ -2,16 +2,21 @@
 
 Texts with the same set form a class. Each class has a MinHash signature cut into bands;
 classes that agree in a band may be similar, so the bands are shuffled by their hash. The
-possible pairs are then verified on the full sets: classes that are linked through bands
-meet in groups cut into blocks of bounded size, and every two blocks of a group are
-compared in a task of their own. No pair is ever written out; a task returns how many
-texts each class is similar to, and one link per class that ties it to its group.
+possible pairs, and no others, are then verified on the full sets. Classes linked through
+bands form a group. A small group is verified in one task; in a larger one, which may be a
+long chain of texts each like the next, the classes of every band meet on their own, and a
+pair is verified in the first band that it shares. Whatever is too large for a task is cut
+into blocks, and every two blocks are compared in a task of their own. No pair is ever
+written out; a task returns how many texts each class is similar to, and one link per
+class that ties it to its group.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.components import components
-from shopmart.llm.text import Words, mix, pieces
+from shopmart.llm.text import Words, gather, mix, pieces
 from shopmart.session import checkpoint_dir
 
 NGRAM_WORDS = 5
@@ -29,6 +34,8 @@ RECALL = 0.9999
 MAX_HASHES = 128
 #: Runs of words held by one side of a comparison.
 BLOCK_NGRAMS = 1 << 20
+#: Stands for a band's number where all bands of a group are compared at once.
+ALL_BANDS = -1
 
 
 def bands_for(similarity: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -107,7 +114,7 @@ class Sets:
         return found
 
 
-def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
+def signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     """Per document: doc_id, key of its set, number of n-grams, band hashes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +144,23 @@ def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFram
     )
 
 
+def distinct_sets(signed: DataFrame) -> DataFrame:
+    """One row per different set of n-grams, with its smallest document."""
+    return (
+        signed.where(F.col("set").isNotNull())
+        .groupBy("set")
+        .agg(
+            F.min("doc_id").alias("first_doc"),
+            F.count("*").alias("members"),
+            F.first("size").alias("size"),
+            F.first("bands").alias("bands"),
+        )
+    )
+
+
 def _full_sets(documents: DataFrame, n: int) -> DataFrame:
-    """The n-grams of some documents, which carry wanted, part and parts along."""
+    """The n-grams of some documents, which carry set, members, bands and rooms along."""
+    carried = ["set", "members", "bands", "rooms"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -146,17 +168,14 @@ def _full_sets(documents: DataFrame, n: int) -> DataFrame:
             offsets = np.concatenate([sets.starts, [len(sets.hashes)]]).astype(np.int32)
             ngrams = pa.ListArray.from_arrays(pa.array(offsets), pa.array(sets.hashes))
             same = np.array(
-                [a == b for a, b in zip(sets.keys(), piece.column("wanted").to_pylist())], bool
+                [a == b for a, b in zip(sets.keys(), piece.column("set").to_pylist())], bool
             )
-            others = [piece.column(c) for c in ("wanted", "label", "members", "part", "parts")]
             yield pa.RecordBatch.from_arrays(
-                [*others, ngrams], names=["set", "label", "members", "part", "parts", "ngrams"]
+                [*(piece.column(c) for c in carried), ngrams], names=[*carried, "ngrams"]
             ).filter(pa.array(same))
 
-    return documents.mapInArrow(
-        run,
-        "set binary, label binary, members long, part long, parts long, ngrams array<long>",
-    )
+    kinds = [f"{c} {documents.schema[c].dataType.simpleString()}" for c in carried]
+    return documents.mapInArrow(run, ", ".join([*kinds, "ngrams array<long>"]))
 
 
 def _compare(similarity: float):
@@ -168,14 +187,16 @@ def _compare(similarity: float):
         members = table.column("members").to_numpy()
         side = table.column("part").to_numpy() == table.column("high").to_numpy()
         crossing = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+        band = table.column("band")[0].as_py()
+        bands = table.column("bands").combine_chunks().flatten().to_numpy()
+        bands = bands.reshape(len(sets), -1)
         lists = table.column("ngrams").combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
         order = np.argsort(sizes, kind="stable")
         lists = lists.take(pa.array(order))
-        sizes, members, side = sizes[order], members[order], side[order]
+        sizes, members, side, bands = sizes[order], members[order], side[order], bands[order]
         sets = [sets[k] for k in order]
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
+        starts = np.cumsum(sizes) - sizes
         distinct, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         marked = np.zeros(len(distinct), np.int32)
         links = np.zeros(len(sets), np.int64)
@@ -183,19 +204,23 @@ def _compare(similarity: float):
         # Sets are in order of size, so those similar in size follow at once.
         reach = np.searchsorted(sizes, np.floor(sizes / similarity + 1e-9), "right")
         for k in range(len(sets)):
-            low, high = k + 1, int(reach[k])
-            if low >= high:
+            later = slice(k + 1, int(reach[k]))
+            agree = bands[later] == bands[k]
+            if band == ALL_BANDS:
+                possible = agree.any(axis=1)
+            else:
+                possible = ~agree[:, :band].any(axis=1)
+            if crossing:
+                possible &= side[later] != side[k]
+            others = k + 1 + np.flatnonzero(possible)
+            if not len(others):
                 continue
-            mine = numbers[starts[k] : ends[k]]
+            mine = numbers[starts[k] : starts[k] + sizes[k]]
             marked[mine] = 1
-            common = np.add.reduceat(
-                marked[numbers[starts[low] : ends[high - 1]]], starts[low:high] - starts[low]
-            )
+            theirs = marked[numbers[gather(starts[others], sizes[others])]]
             marked[mine] = 0
-            near = common >= similarity * (sizes[k] + sizes[low:high] - common) - 1e-9
-            if crossing:
-                near &= side[low:high] != side[k]
-            near = low + np.flatnonzero(near)
+            common = np.add.reduceat(theirs, np.cumsum(sizes[others]) - sizes[others])
+            near = others[common >= similarity * (sizes[k] + sizes[others] - common) - 1e-9]
             if len(near):
                 links[k] += members[near].sum()
                 links[near] += members[k]
@@ -213,12 +238,74 @@ def _compare(similarity: float):
     return run
 
 
+def groups(classes: DataFrame) -> DataFrame:
+    """The classes that agree with another in some band, each with its group's label."""
+    in_bands = classes.select("set", F.explode("bands").alias("band"))
+    hubs = (
+        in_bands.groupBy("band")
+        .agg(F.min("set").alias("hub"), F.count("*").alias("sets"))
+        .where("sets > 1")
+    )
+    # A set is tied to the smallest of its bands' hubs, and that hub to the others. Sets of
+    # one group share their hubs, so few links are left beside one per set.
+    tied = (
+        in_bands.join(hubs, "band")
+        .groupBy("set")
+        .agg(F.min("hub").alias("nearest"), F.collect_set("hub").alias("hubs"))
+    )
+    between_hubs = tied.select("nearest", F.explode("hubs").alias("other")).distinct()
+    labels = components(
+        tied.select(F.col("set").alias("a"), F.col("nearest").alias("b")).union(between_hubs)
+    )
+    return labels.join(classes, F.col("node") == F.col("set")).select(
+        "set", "label", "size", "bands"
+    )
+
+
+def rooms(grouped: DataFrame, bands: int, block_ngrams: int) -> DataFrame:
+    """Where each class meets those it is compared with: (set, room, band, part, parts).
+
+    A group that fits one block has a room of its own. In a larger group each band hash
+    has one, unless all classes with that hash also agree in one earlier band: every pair
+    of them is then verified there.
+    """
+    blocks = F.ceil(F.sum("size") / block_ngrams)
+    sized = grouped.join(
+        grouped.groupBy("label").agg(blocks.alias("blocks"), F.count("*").alias("sets")), "label"
+    ).where("sets > 1")
+    whole = sized.where("blocks <= 1").select(
+        "set",
+        F.col("label").alias("room"),
+        F.lit(ALL_BANDS).alias("band"),
+        F.lit(1).cast("long").alias("parts"),
+    )
+    by_band = sized.where("blocks > 1").select(
+        "set", "size", "bands", F.posexplode("bands").alias("band", "hash")
+    )
+    earlier = [
+        (F.col("band") > k) & (F.min(F.col("bands")[k]) == F.max(F.col("bands")[k]))
+        for k in range(bands - 1)
+    ]
+    met = by_band.groupBy("band", "hash").agg(
+        F.count("*").alias("sets"),
+        blocks.alias("parts"),
+        reduce(or_, earlier, F.lit(False)).alias("met_before"),
+    )
+    split = by_band.select("set", "band", "hash").join(
+        met.where("sets > 1 AND NOT met_before"), ["band", "hash"]
+    )
+    return whole.union(
+        split.select("set", F.unhex(F.hex("hash")).alias("room"), "band", "parts")
+    ).withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+
+
 def near_duplicates(
     documents: DataFrame,
     n: int = NGRAM_WORDS,
     similarity: float = MIN_SIMILARITY,
     recall: float = RECALL,
     max_hashes: int = MAX_HASHES,
+    block_ngrams: int = BLOCK_NGRAMS,
 ) -> DataFrame:
     """One row per document: doc_id, class_id and n_links.
 
@@ -231,62 +318,28 @@ def near_duplicates(
     """
     checkpoint_dir(documents.sparkSession)
     bands, rows = bands_for(similarity, recall, max_hashes)
-    signatures = _signatures(documents, n, bands, rows).checkpoint()
-    classes = (
-        signatures.where(F.col("set").isNotNull())
-        .groupBy("set")
-        .agg(
-            F.min("doc_id").alias("first_doc"),
-            F.count("*").alias("members"),
-            F.first("size").alias("size"),
-            F.first("bands").alias("bands"),
-        )
-        .checkpoint()
-    )
-    in_bands = classes.select("set", F.explode("bands").alias("band"))
-    hubs = (
-        in_bands.groupBy("band")
-        .agg(F.min("set").alias("hub"), F.count("*").alias("sets"))
-        .where("sets > 1")
-    )
-    # A set is tied to the smallest of its bands' hubs, and that hub to the others. Sets of
-    # one group share their hubs, so few links are left beside one per set.
-    tied = (
-        in_bands.join(hubs, "band")
+    signed = signatures(documents, n, bands, rows).checkpoint()
+    classes = distinct_sets(signed).checkpoint()
+    met = (
+        rooms(groups(classes), bands, block_ngrams)
         .groupBy("set")
-        .agg(F.min("hub").alias("nearest"), F.collect_set("hub").alias("hubs"))
-    )
-    between_hubs = tied.select("nearest", F.explode("hubs").alias("other")).distinct()
-    possible = components(
-        tied.select(F.col("set").alias("a"), F.col("nearest").alias("b")).union(between_hubs)
-    )
-    grouped = possible.join(classes, F.col("node") == F.col("set")).select(
-        "set", "label", "first_doc", "members", "size"
-    )
-    parts = grouped.groupBy("label").agg(
-        F.ceil(F.sum("size") / BLOCK_NGRAMS).alias("parts"), F.count("*").alias("sets")
-    )
-    wanted = grouped.join(parts.where("sets > 1"), "label").select(
-        F.col("set").alias("wanted"),
-        "label",
-        "members",
-        "first_doc",
-        F.pmod(F.xxhash64("set"), "parts").alias("part"),
-        "parts",
+        .agg(F.collect_list(F.struct("room", "band", "part", "parts")).alias("rooms"))
     )
+    wanted = met.join(classes, "set").select("set", "members", "bands", "rooms", "first_doc")
     texts = (
         documents.select("doc_id", "text")
         .join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc")))
-        .select("text", "wanted", "label", "members", "part", "parts")
+        .select("text", "set", "members", "bands", "rooms")
     )
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     verified = (
         _full_sets(texts, n)
         .dropDuplicates(["set"])
+        .select("set", "members", "bands", "ngrams", F.inline("rooms"))
         .withColumn("other", others)
         .withColumn("low", F.least("part", "other"))
         .withColumn("high", F.greatest("part", "other"))
-        .groupBy("label", "low", "high")
+        .groupBy("room", "low", "high")
         .applyInArrow(_compare(similarity), "a binary, b binary, links long")
         .checkpoint()
     )
@@ -305,7 +358,7 @@ def near_duplicates(
     )
     smallest = found.groupBy("label").agg(F.min("first_doc").alias("class_id"))
     result = found.join(smallest, "label").select("set", "class_id", "n_links")
-    return signatures.select("doc_id", "set").join(result, "set", "left").select(
+    return signed.select("doc_id", "set").join(result, "set", "left").select(
         "doc_id",
         F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
