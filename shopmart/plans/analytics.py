@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators import analytics, baskets, diagnostics, drilldown, marts, staging
+from shopmart.operators import (
+    analytics,
+    baskets,
+    diagnostics,
+    drilldown,
+    marts,
+    sequences,
+    staging,
+)
 from shopmart.operators.fact import orders_enriched as orders_enriched_fact
 from shopmart.operators.fact import sold
 from shopmart.plans.models import (
@@ -93,6 +101,11 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.bought_together(sold(_fact(spark, source_dir)))
 
 
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories that at least a fifth of all customers buy one after another."""
+    return sequences.purchase_sequences(sold(_fact(spark, source_dir)))
+
+
 def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold against units in stock, per product."""
     t = _typed(spark, source_dir)
