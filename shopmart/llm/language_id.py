@@ -30,8 +30,10 @@ WORDS_PER_TEXT = 120
 
 BUCKETS = 1 << 17
 GRAM_SIZES = (2, 3, 4)
-#: Words labelled as one chain; longer texts are labelled stretch by stretch.
-CHAIN_WORDS = 256
+#: Words labelled as one chain. Longer texts are labelled stretch by stretch, each read
+#: together with so many words on either side that its own labels are those of the whole.
+CHAIN_WORDS = 512
+CONTEXT_WORDS = 64
 UNKNOWN = "und"
 
 
@@ -122,9 +124,7 @@ class Labeller:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def probabilities(
-        self, words: Words, chain_words: int = CHAIN_WORDS
-    ) -> np.ndarray:
+    def probabilities(self, words: Words, chain_words: int = CHAIN_WORDS) -> np.ndarray:
         """Each word's probability of each language."""
         count = len(words.hashes)
         if not count:
@@ -139,8 +139,14 @@ class Labeller:
         chains = -(-per_text // chain_words)
         within = np.arange(int(chains.sum())) - np.repeat(np.cumsum(chains) - chains, chains)
         starts = np.repeat(first, chains) + within * chain_words
-        ends = np.minimum(starts + chain_words, np.repeat(first + per_text, chains))
-        return _chains(scores, self.transitions, starts, ends - starts)[0]
+        text_ends = np.repeat(first + per_text, chains)
+        ends = np.minimum(starts + chain_words, text_ends)
+        before = np.minimum(CONTEXT_WORDS, starts - np.repeat(first, chains))
+        sizes = np.minimum(ends + CONTEXT_WORDS, text_ends) - starts + before
+        read = gather(starts - before, sizes)
+        begins = np.cumsum(sizes) - sizes
+        found = _chains(scores[read], self.transitions, begins, sizes)[0]
+        return found[gather(begins + before, ends - starts)]
 
 
 def fit(texts: list[str], labels: list[str], seed: int = 7, rounds: int = 6) -> Labeller:
@@ -213,7 +219,7 @@ def training_texts(
     share = F.least(F.lit(1.0), F.lit(4.0 * per_language) / F.col("texts"))
     texts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     chosen = (
-        labelled.join(texts, "lang")
+        labelled.join(F.broadcast(texts), "lang")
         .where(F.col("order") / 2.0**64 + 0.5 <= share)
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_language)
