@@ -371,16 +371,18 @@ def keep_first_of_each_class(documents: DataFrame, **options) -> DataFrame:
     Takes the options of near_duplicates. All columns are kept, whatever their names. Of
     repeated rows with one doc_id and text, one stays.
     """
+    # As structs, ids that are NULL are equal too. Rows lie by id after the join, so that
+    # removing repeated ones doesn't shuffle the texts again.
     kept = (
         near_duplicates(documents, **options)
         .where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .select(F.col("doc_id").alias("kept_doc"))
+        .select(F.struct("doc_id").alias("id"))
         .distinct()
     )
     return (
         documents.select(F.struct("*").alias("row"))
-        .join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_doc")), "left_semi")
-        .select("row", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_hash"))
+        .select("row", F.struct("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_hash"))
+        .join(kept, "id", "left_semi")
         .dropDuplicates(["id", "text_hash"])
         .select("row.*")
     )
