@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
-import time
 
 from pyspark.sql import functions as F
 
@@ -20,10 +19,10 @@ def test_a_customer_with_sales_everywhere_costs_no_more_than_its_days(spark):
         F.concat(F.lit("c"), F.floor(F.col("id") / 1000)).alias("category"),
         F.lit(1).cast("decimal(12,2)").alias("line_total"),
     )
-    began = time.monotonic()
-    found = sales_drilldown(lines).collect()
-    # Comparing each place with all others takes minutes here.
-    assert time.monotonic() - began < 30
+    figures = sales_drilldown(lines)
+    # Spark's array_distinct compares each struct with all others: minutes for this customer.
+    assert "array_distinct" not in figures._jdf.queryExecution().optimizedPlan().toString()
+    found = figures.collect()
     assert len(found) == 21 * (1000 + 33 + 3 + 1)
     assert all(r.customers == 1 and r.orders == r.revenue for r in found)
 
