@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shopmart.functions import full_name, is_blank, parse_iso_date, parse_money, strict_int, trim_spaces
 from shopmart.operators import landing, quality, reconcile
 from shopmart.plans import jobs, models
+from shopmart.sources.csv import files_by_header, first_lines
 from shopmart.sources.warehouse import MartsNotBuilt, Warehouse
 from tests import fixture
 
@@ -168,3 +170,14 @@ def test_text_coercion_keeps_nulls_unless_asked(spark):
     df = spark.createDataFrame([(1, None)], "a long, b string")
     assert tuple(landing.to_text(df).first()) == ("1", None)
     assert tuple(landing.to_text(df, "None").first()) == ("1", "None")
+
+
+def test_headers_are_found_without_sorting_lines(spark, scratch_dir, capsys):
+    for number, lines in enumerate(("a,b\n1,2\n0,0\n", "b,a\n1,2\n", "a,b\n", "")):
+        Path(scratch_dir, f"{number}.csv").write_text(lines)
+    found = files_by_header(spark, scratch_dir)
+    names = {header: sorted(f[-5:] for f in files) for header, files in found.items()}
+    assert names == {"a,b": ["0.csv", "2.csv"], "b,a": ["1.csv"]}
+    capsys.readouterr()
+    first_lines(spark, scratch_dir).explain()
+    assert "Sort" not in capsys.readouterr().out
