@@ -1,10 +1,10 @@
 """When each distinct export row first landed, kept as a log that streams append to.
 
-Every micro-batch appends its distinct data rows, each with its earliest landing time
-within the batch. Reading the log takes the earliest of all: a minimum does not care how
+Every micro-batch appends its data rows with their landing times, as they are. Reading the
+log makes them distinct and takes the earliest time of each: a minimum does not care how
 files were batched, in which order they came or whether a batch was written twice after
-a stop, so the stream needs no state beyond its own progress and nothing is ever dropped
-for being late.
+a stop, so the stream needs no state beyond its own progress, shuffles nothing, and nothing
+is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def start_arrivals(
     rows = typer(export_stream(spark, export_folder, kind, fmt, max_files_per_trigger))
 
     def append(batch: DataFrame, _: int) -> None:
-        first_landings(batch, columns).write.mode("append").parquet(log_path)
+        logged = batch.select(*columns, F.col("landed_at").alias("first_landed"))
+        logged.write.mode("append").parquet(log_path)
 
     writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -46,10 +47,24 @@ def start_arrivals(
     return writer.start()
 
 
-def read_arrivals(spark: SparkSession, log_path: str, kind: str) -> DataFrame:
-    """Every distinct row of ``kind`` logged so far, with its first_landed."""
-    log = spark.read.parquet(log_path).withColumnRenamed("first_landed", "landed_at")
-    return first_landings(log, TYPED[kind][1])
+def read_arrivals(
+    spark: SparkSession, log_path: str, kind: str, by: str | None = None
+) -> DataFrame:
+    """Every distinct row of ``kind`` logged so far, with its first_landed.
+
+    ``by`` names a column on which the rows are to be joined. They are shuffled and sorted
+    once for both, so a task holds one row at a time after its sort; rows without a value,
+    which match nothing, are left out.
+    """
+    log = spark.read.parquet(log_path)
+    columns = TYPED[kind][1]
+    if by is None:
+        return first_landings(log.withColumnRenamed("first_landed", "landed_at"), columns)
+    # The least of a struct is found in sorted rows, that of a plain time in a hash table.
+    earliest = F.min(F.struct("first_landed")).alias("earliest")
+    rows = log.where(F.col(by).isNotNull()).repartition(by)
+    rows = rows.groupBy(by, *[c for c in columns if c != by]).agg(earliest)
+    return rows.select(*columns, "earliest.first_landed")
 
 
 def revenue_by_landing_day(lines: DataFrame) -> DataFrame:

@@ -25,29 +25,43 @@ CLOSE_AFTER_DAYS = 4  # midnight ending D+3
 
 
 def daily_revenue(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    exports: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Per order day: revenue and number of counted lines, and number of late ones.
 
     ``lines`` and ``orders`` are arrivals, ``customers`` and ``products`` typed models.
+    ``exports`` are the tables ``orders`` and ``order_items`` that the arrivals come from;
+    frequent keys are then counted there, which is cheaper than in the arrivals.
     """
+    exports = exports or {"orders": orders, "order_items": lines}
     heads = sold(stg_orders(orders, extras=("first_landed",))).where("order_date IS NOT NULL")
     heads = heads.select(
         "order_id", "order_date", "customer_id", F.col("first_landed").alias("order_landed")
     )
+    # There are fewer orders than lines, so customers are looked up first.
+    heads = join_keyed(
+        heads, customers.select("customer_id"), "customer_id", hot_source=exports["orders"]
+    )
     sales = stg_order_items(lines, extras=("first_landed",)).select(
         "order_id", "product_id", "line_total", "first_landed"
     )
-    rows = sales.join(heads, "order_id")
-    rows = join_keyed(rows, customers.select("customer_id"), "customer_id", hot_source=orders)
-    rows = join_keyed(rows, products.select("product_id"), "product_id", hot_source=lines)
     closing = F.date_add("order_date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-    counted = F.greatest("first_landed", "order_landed") < closing
-    revenue = F.sum(F.when(counted, F.col("line_total")))
+    in_time = F.greatest("first_landed", "order_landed") < closing
+    rows = sales.join(heads.drop("customer_id"), "order_id").select(
+        "order_date", "product_id", "line_total", in_time.alias("counted")
+    )
+    rows = join_keyed(
+        rows, products.select("product_id"), "product_id", hot_source=exports["order_items"]
+    )
+    revenue = F.sum(F.when(F.col("counted"), F.col("line_total")))
     return rows.groupBy("order_date").agg(
         F.coalesce(revenue, F.lit(0)).cast("decimal(31,2)").alias("revenue"),
-        F.count_if(counted).alias("counted_lines"),
-        F.count_if(~counted).alias("late_lines"),
+        F.count_if("counted").alias("counted_lines"),
+        F.count_if(~F.col("counted")).alias("late_lines"),
     )
 
 

@@ -65,6 +65,32 @@ def test_nothing_is_lost_whatever_the_order_of_files(spark, scratch_dir):
     assert by_day == {30: (1, 2, Decimal("6.00")), 2: (4, 8, Decimal("227.00"))}
 
 
+def test_lines_and_orders_are_shuffled_once_by_order(spark, scratch_dir, capsys):
+    lines, orders = [_line(1, 10, "3.00", _at(1))], [_order(10, "2024-05-01", _at(1))]
+    logs = []
+    for kind, schema, rows in (
+        ("order_items", ITEMS_SCHEMA, lines),
+        ("orders", ORDERS_SCHEMA, orders),
+    ):
+        _feed(spark, scratch_dir, kind, schema, rows)
+        logs.append(arrivals.read_arrivals(spark, f"{scratch_dir}/log_{kind}", kind, by="order_id"))
+    customers = spark.createDataFrame([(5,)], "customer_id long")
+    products = spark.createDataFrame([(1,)], "product_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        figures = daily.daily_revenue(*logs, customers, products)
+        assert [r.revenue for r in figures.collect()] == [Decimal("6.00")]
+        capsys.readouterr()
+        daily.daily_revenue(*logs, customers, products).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Each log by order, then the figures by day.
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("- Sort [") == 2
+
+
 def test_a_day_is_published_once_when_it_closes(spark, scratch_dir):
     figures = spark.createDataFrame(
         [(dt.date(2024, 5, d), Decimal(d), d, 0) for d in (1, 2, 3)],
