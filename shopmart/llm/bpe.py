@@ -29,7 +29,9 @@ from shopmart.llm.text import gather, pieces
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-PIECE_BYTES = 16 << 20
+#: A larger piece shares each merge among more words, but its words and pairs take many times
+#: its size in memory.
+PIECE_BYTES = 4 << 20
 
 
 def _byte_letters() -> dict[str, int]:

@@ -12,14 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+#: What is made of a piece takes many times its size.
+PIECE_BYTES = 1 << 20
 
 
 def pieces(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of whole rows holding about max_bytes of text."""
+    """The batches cut into runs of whole rows holding about max_bytes of text.
+
+    Worker processes outlive their tasks, and Arrow keeps memory that was freed. It is given
+    back before each batch, so that it doesn't add up beside what the next batches take.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
